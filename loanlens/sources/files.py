@@ -71,7 +71,6 @@ def write_stage_csv(df: DataFrame, path: str) -> DataFrame:
         df.write.mode("overwrite")
         .option("header", "true")
         .option("escape", '"')
-        .option("nullValue", None)
         .option("emptyValue", '""')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
