@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.catalog import KEY, PERIOD
 from loanlens.functions.codes import is_reo
-from loanlens.functions.months import month_from_index
+from loanlens.functions.months import month_from_index, month_index, parse_month
 from loanlens.jobs import tables
 from loanlens.operators import windows as win
 from loanlens.plans import behavioral as beh
@@ -15,8 +15,9 @@ from loanlens.plans import origination as loan_plan
 from loanlens.plans import reports
 
 
-def _featured(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return beh.feature_panel(tables.performance(spark, tables_dir))
+def _featured(spark: SparkSession, tables_dir: str, through: str | None = beh.EVENT_COLUMNS_THROUGH) -> DataFrame:
+    """The cut, typed panel carrying the columns up to ``through`` (all when None)."""
+    return beh.feature_panel(tables.performance(spark, tables_dir), through=through)
 
 
 def delinquency_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,12 +64,14 @@ def modification_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ever_deferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the loan has had a payment deferral up to each month."""
-    return _featured(spark, tables_dir).select(KEY, PERIOD, win.ever(win.deferred()).alias("EVER_DEFERRED"))
+    panel = _featured(spark, tables_dir, "PAYMENT_DEFERRAL_FLAG")
+    return panel.select(KEY, PERIOD, win.ever(win.deferred()).alias("EVER_DEFERRED"))
 
 
 def ever_assistance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the loan has been in a borrower assistance plan up to each month."""
-    return _featured(spark, tables_dir).select(KEY, PERIOD, win.ever(win.assisted()).alias("EVER_ASSISTANCE"))
+    panel = _featured(spark, tables_dir, "BORROWER_ASSISTANCE_STATUS_CODE")
+    return panel.select(KEY, PERIOD, win.ever(win.assisted()).alias("EVER_ASSISTANCE"))
 
 
 def amortization_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,18 +111,20 @@ def as_of_snapshot(spark: SparkSession, tables_dir: str, as_of: str = "202412",
 
 
 def _labelled(spark: SparkSession, tables_dir: str, n: int = 12, horizon: int = 12) -> DataFrame:
-    panel = _featured(spark, tables_dir)
+    panel = _featured(spark, tables_dir, through=None)
     return panel.withColumns({f"MAX_DPD_{n}": win.max_dpd(n), **win.label_columns(horizon)})
 
 
 def default_rate_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-month default rate by vintage and worst recent delinquency."""
-    return reports.default_rate_by_vintage(_labelled(spark, tables_dir))
+    months = tables.performance(spark, tables_dir).select(month_index(parse_month(PERIOD)).alias("_m"))
+    latest = months.agg(F.max("_m").alias("_latest_m"))
+    return reports.default_rate_by_vintage(_labelled(spark, tables_dir), latest)
 
 
 def vintage_default_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative default share of each vintage by loan age."""
-    return reports.vintage_default_curves(_featured(spark, tables_dir))
+    return reports.vintage_default_curves(_featured(spark, tables_dir, through=None))
 
 
 def roll_rate_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +134,7 @@ def roll_rate_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans and removed balance by vintage and exit code."""
-    return reports.exit_summary(_featured(spark, tables_dir), tables.exit_codes(spark, tables_dir))
+    return reports.exit_summary(_featured(spark, tables_dir, through=None), tables.exit_codes(spark, tables_dir))
 
 
 def portfolio_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,14 +28,25 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return winner.select(*[F.col(f"{_WINNER}.{c}").alias(c) for c in df.columns])
 
 
-def cut_panel(panel: DataFrame, period: str = PERIOD) -> DataFrame:
+def cut_panel(panel: DataFrame, period: str = PERIOD, through: str | None = None) -> DataFrame:
     """One row per loan and reporting month: the latest delivery, then the greater
     current balance, then the greater later columns in table order.
 
     Re-deliveries and restated loan-months collapse to the row that the servicer
     sent last. Run it on the delivered text month so that rows with unreadable
     months are kept apart rather than merged.
+
+    ``through`` names the last column (in table order) the caller needs. The
+    tie-break is lexicographic in table order, so the greatest prefix of the
+    ordering tuple is the prefix of the greatest tuple: cutting on the columns up
+    to ``through`` gives exactly the values the full cut gives for them, and the
+    Parquet scan reads only those columns.
     """
+    columns = panel.columns
+    if through is not None:
+        keep = columns[: columns.index(through) + 1]
+        keep = [c for c in keep if c not in (KEY, period, DELIVERED_AT)]
+        panel = panel.select(KEY, period, *keep, DELIVERED_AT)
     return latest_per_key(panel, [KEY, period], [DELIVERED_AT, "CURRENT_ACTUAL_UPB"])
 
 

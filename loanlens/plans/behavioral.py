@@ -76,10 +76,18 @@ INTERACTIONS = (
 )
 
 
-def feature_panel(delivered_panel: DataFrame) -> DataFrame:
+# Last panel column (in table order) that the level and default event need.
+EVENT_COLUMNS_THROUGH = "ZERO_BALANCE_CODE"
+
+
+def feature_panel(delivered_panel: DataFrame, through: str | None = None) -> DataFrame:
     """Panel cut to one row per loan and month, typed, with month index, level and
-    default event. Text is trimmed and months read as dates."""
-    typed = load_performance(cut_panel(delivered_panel))
+    default event. Text is trimmed and months read as dates.
+
+    ``through`` limits the columns carried (see :func:`cut_panel`); the default
+    carries every column, which the vintage (from the source file) needs.
+    """
+    typed = load_performance(cut_panel(delivered_panel, through=through))
     return with_time_columns(typed)
 
 
@@ -204,7 +212,7 @@ def as_of_snapshot(
     at its latest such month.
     """
     limit = month_index(parse_month(F.lit(as_of)))
-    panel = feature_panel(delivered_panel).where(F.col(M) <= limit)
+    panel = feature_panel(delivered_panel, through="BORROWER_ASSISTANCE_STATUS_CODE").where(F.col(M) <= limit)
     joined = with_loan(panel, loan_terms(delivered_loans)).withColumns(amortization_columns())
     featured = joined.withColumns(
         {

@@ -13,14 +13,17 @@ from loanlens.functions.codes import delinquency_bucket, exit_code
 from loanlens.operators.windows import EVENT, LEVEL, M, loan_window
 
 
-def default_rate_by_vintage(featured: DataFrame, n: int = 12, horizon: int = 12) -> DataFrame:
+def default_rate_by_vintage(featured: DataFrame, latest_month: DataFrame, n: int = 12, horizon: int = 12) -> DataFrame:
     """Twelve-month default rate by vintage and worst recent delinquency.
 
     Uses loan-months whose label is settled, that are not already in default, and
     whose horizon ends on or before the panel's latest month (truncated histories
-    would otherwise only count when they default).
+    would otherwise only count when they default). ``latest_month`` is a one-row
+    frame with ``_latest_m``, the panel's latest month index; cutting the panel to
+    one row per loan-month does not change its set of months, so it is read from
+    the month column alone.
     """
-    latest = featured.agg(F.max(M).alias("_latest_m"))
+    latest = latest_month
     label = f"BEHAVIORAL_DEFAULT_{horizon}M"
     kept = featured.crossJoin(F.broadcast(latest)).where(
         (F.col("LABEL_COMPLETE") == 1) & (F.col("IN_DEFAULT") == 0) & (F.col(M) + horizon <= F.col("_latest_m"))

@@ -41,8 +41,9 @@ def _typed(df: DataFrame, name: str, target: T.DataType) -> Column:
 
 
 def _load(df: DataFrame, fields) -> DataFrame:
-    cols = [_typed(df, name, dtype) for name, dtype in fields]
-    cols.append(vintage_from_source(SOURCE_FILE).alias(VINTAGE))
+    cols = [_typed(df, name, dtype) for name, dtype in fields if name in df.columns]
+    if SOURCE_FILE in df.columns:
+        cols.append(vintage_from_source(SOURCE_FILE).alias(VINTAGE))
     cols.append(F.col(DELIVERED_AT).cast("timestamp").alias(DELIVERED_AT))
     return df.select(*cols)
 
