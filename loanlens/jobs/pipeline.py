@@ -25,6 +25,7 @@ from loanlens.jobs import tables
 from loanlens.operators.dedupe import one_row_per_loan
 from loanlens.plans import origination as loan_plan
 from loanlens.plans import performance as panel_plan
+from loanlens.plans.upsert import PanelStore, load_in_batches
 from loanlens.session import output_path
 from loanlens.sources.files import read_parquet, write_parquet, write_stage_csv
 from loanlens.sources.quarantine import origination_rules, performance_rules, split_valid
@@ -247,3 +248,11 @@ def decode_exit_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_reader(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return read_parquet(spark, path, schema)
+
+
+def incremental_panel_upsert(spark: SparkSession, tables_dir: str, unit: str = "year") -> DataFrame:
+    """Merge performance deliveries batch by batch (delivery year by default) into
+    a stored panel with one current row per loan and month text."""
+    deliveries = tables.performance(spark, tables_dir)
+    store = PanelStore(spark, output_path(spark, "panel_store"), deliveries.schema)
+    return load_in_batches(store, deliveries, unit).read()
