@@ -87,10 +87,15 @@ def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     header = spark.read.option("header", "true").csv(path).columns
     index_cols = [c for c in header if c in ("", "_c0", "Unnamed: 0")]
     fields = [T.StructField(c, T.StringType(), True) for c in index_cols] + list(schema.fields)
+    # An unquoted empty field is null; a quoted "" is the empty string. The
+    # reader reports unquoted empties as its null marker, so the marker must
+    # differ from the empty string for the two to stay apart.
     df = (
         spark.read.schema(T.StructType(fields))
         .option("header", "true")
         .option("escape", '"')
+        .option("nullValue", "\u0001")
+        .option("emptyValue", "")
         .option("enforceSchema", "false" if not index_cols else "true")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
