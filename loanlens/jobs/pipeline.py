@@ -86,16 +86,15 @@ class StageTables:
         self._final = None
 
     def clean_loans(self) -> DataFrame:
-        """Stage one (v01): CSV stage file plus a Parquet copy used downstream."""
+        """Stage one (v01) as a Parquet stage with its lineage columns."""
         if self._clean_loans is None:
             clean = loan_plan.clean_origination(tables.origination(self.spark, self.tables_dir))
-            stored = write_parquet(clean, f"{self.root}/loans_v01")
-            write_stage_csv(stored.select(*CLEAN_LOAN_COLUMNS), f"{self.root}/loans_v01_csv")
-            self._clean_loans = stored
+            self._clean_loans = write_parquet(clean, f"{self.root}/loans_v01")
         return self._clean_loans
 
     def performance(self) -> panel_plan.CleanPerformance:
-        """Stage two: clean panel and repaired loan table (v02) as stage files."""
+        """Stage two: clean panel (partitioned by vintage) and repaired loan table
+        (v02) as Parquet stage files, plus the removed keys."""
         if self._performance is None:
             clean_loans = self.clean_loans()
             delivered = tables.performance(self.spark, self.tables_dir).withColumn(_PERIOD_TEXT, F.col(PERIOD))
@@ -104,10 +103,8 @@ class StageTables:
             removed = write_parquet(panel_plan.unrepairable_loans(repaired, clean_loans), f"{self.root}/removed_keys")
             panel = panel_plan.exclude_loans(repaired, removed).select(*CLEAN_PANEL_COLUMNS)
             loans = panel_plan.exclude_loans(clean_loans, removed)
-            panel = write_parquet(panel, f"{self.root}/panel_clean", partition_by=(VINTAGE,), sort_within=(KEY, PERIOD))
+            panel = write_parquet(panel, f"{self.root}/panel_clean", partition_by=(VINTAGE,))
             loans = write_parquet(loans, f"{self.root}/loans_v02")
-            write_stage_csv(panel, f"{self.root}/panel_clean_csv")
-            write_stage_csv(loans.select(*CLEAN_LOAN_COLUMNS), f"{self.root}/loans_v02_csv")
             self._performance = panel_plan.CleanPerformance(panel=panel, loans=loans, removed=removed, repaired=repaired)
         return self._performance
 
