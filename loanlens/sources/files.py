@@ -72,6 +72,8 @@ def write_stage_csv(df: DataFrame, path: str) -> DataFrame:
         .option("header", "true")
         .option("escape", '"')
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
@@ -96,6 +98,8 @@ def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("escape", '"')
         .option("nullValue", "\u0001")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "false" if not index_cols else "true")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)

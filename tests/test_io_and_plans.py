@@ -40,7 +40,7 @@ def test_pipe_files_load_with_types_and_leading_zeros(spark):
 
 def test_stage_csv_round_trip_keeps_nulls_and_codes(spark):
     df = spark.createDataFrame(
-        [("00120", None, 1.5, dt.date(2020, 1, 1)), ("", "x,y", None, None)], "code string, t string, v double, d date"
+        [("00120", None, 1.5, dt.date(2020, 1, 1)), ("", "x,y", None, None), (" lead", "trail ", 2.0, None)], "code string, t string, v double, d date"
     )
     back = write_stage_csv(df, os.path.join(_tmp(), "stage"))
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
