@@ -25,7 +25,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     ranked = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
     everything = [F.col(c) for c in df.columns]
     winner = df.groupBy(*keys).agg(F.max(F.struct(*ranked, *everything)).alias(_WINNER))
-    return winner.select(*[F.col(f"{_WINNER}.{c}").alias(c) for c in df.columns])
+    # Key columns come from the grouping itself, so the result keeps the hash
+    # partitioning on the keys and a following join or window on them needs no
+    # further exchange.
+    return winner.select(*[F.col(c) if c in keys else F.col(f"{_WINNER}.{c}").alias(c) for c in df.columns])
 
 
 def cut_panel(panel: DataFrame, period: str = PERIOD, through: str | None = None) -> DataFrame:
