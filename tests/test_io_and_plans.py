@@ -112,3 +112,10 @@ def test_behavioral_dataset_one_row_per_loan_month(spark):
 
 def test_loan_schema_has_all_fields():
     assert [f.name for f in LOAN_SCHEMA.fields][:32] == list(ORIGINATION_COLUMNS)
+
+
+def test_cut_does_not_depend_on_partitioning_or_order(spark):
+    raw = tables.performance(spark, data_dir("odd"))
+    base = beh.feature_panel(raw)
+    shuffled = beh.feature_panel(raw.repartition(7, F.rand(11)).orderBy(F.rand(5)))
+    assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
