@@ -114,3 +114,15 @@ def count_loans(df: DataFrame, where: Column | None = None) -> DataFrame:
 def columns_with_nulls(null_counts: DataFrame) -> DataFrame:
     """Restrict a null profile to the columns that have nulls."""
     return null_counts.where(F.col("NULLS") > 0)
+
+
+def round_metrics(df: DataFrame, cols: Sequence[str], digits: int = 3) -> DataFrame:
+    """Round report metrics half to even (0.0625 to 3 digits gives 0.062)."""
+    return df.withColumns({c: F.bround(F.col(c), digits) for c in cols})
+
+
+def order_panel(panel: DataFrame, period: str = "MONTHLY_REPORTING_PERIOD") -> DataFrame:
+    """Loan, then month ascending, for export: range partitions (sampled
+    boundaries split a very large loan across tasks) sorted within each
+    partition, with no single global sort task."""
+    return panel.repartitionByRange(KEY, period).sortWithinPartitions(KEY, period)

@@ -42,3 +42,19 @@ def test_counts_and_union(spark):
     assert sel.count_loans(both).first().LOANS == 2
     assert sel.count_where(a, a.v > 1).first().ROWS == 2
     assert sel.tag_vintage(b, "2019Q1").first().VINTAGE == "2019Q1"
+
+
+def test_round_metrics_half_to_even(spark):
+    df = spark.createDataFrame([(0.0625,), (0.0635,)], "r double")
+    assert [r.r for r in sel.round_metrics(df, ["r"]).collect()] == [0.062, 0.064]
+
+
+def test_order_panel_sorts_within_ranges(spark):
+    df = panel(spark, [
+        {"LOAN_SEQUENCE_NUMBER": k, "MONTHLY_REPORTING_PERIOD": m}
+        for k in ("B", "A") for m in ("202003", "202001", "202002")
+    ])
+    rows = sel.order_panel(df).collect()
+    ordered = [(r.LOAN_SEQUENCE_NUMBER, r.MONTHLY_REPORTING_PERIOD) for r in rows]
+    # Range partitions come back in order, each sorted, so the whole is sorted.
+    assert ordered == sorted(ordered) and len(ordered) == 6
