@@ -15,8 +15,10 @@ from pyspark.sql import types as T
 
 from loanlens.catalog import (
     DELIVERED_AT,
+    KEY,
     ORIGINATION_COLUMNS,
     PERFORMANCE_COLUMNS,
+    PERIOD,
     SOURCE_FILE,
 )
 from loanlens.session import table_path
@@ -115,16 +117,21 @@ def write_parquet(
 ) -> DataFrame:
     """Write a Parquet table, optionally partitioned and sorted within files.
 
-    With ``sort_within`` the rows are range-partitioned on the partition and sort
-    columns first: sampled boundaries split even a single very large loan across
-    tasks, and every file comes out sorted. The table is read back with the
-    written schema and column order.
+    A partitioned write is range-partitioned first on the partition columns, then
+    on ``sort_within`` (or the loan key and month when present): each task holds a
+    contiguous slice and writes one or two folders' files instead of one file per
+    folder, and sampled boundaries split even a very large folder or loan across
+    tasks. With ``sort_within`` every file also comes out sorted. The table is
+    read back with the written schema and column order.
     """
     schema = df.schema
     out = df
-    if sort_within:
-        order = [*partition_by, *sort_within]
-        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+    if partition_by or sort_within:
+        cluster = list(sort_within) or [c for c in (KEY, PERIOD) if c in df.columns]
+        order = [*partition_by, *cluster]
+        out = out.repartitionByRange(*order)
+        if sort_within:
+            out = out.sortWithinPartitions(*order)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -73,6 +73,7 @@ class PanelIngest:
         current = self.store.read().join(touched, PERIOD, "left_semi")
         (
             status_counts(current)
+            .repartition(PERIOD)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PERIOD)
