@@ -87,15 +87,14 @@ def impute_mi_by_ltv(
     """Missing insurance: 0 at LTV <= 80; above 80, the median insurance of all
     fitted loans above 80, zeros included. A null LTV leaves it null."""
     fit = df if fit_on is None else fit_on
-    median = fit.agg(F.median(F.when(F.col(ltv) > threshold, F.col(mi).cast("double"))).alias("_mi_median"))
-    joined = df.crossJoin(F.broadcast(median))
+    median = fit.agg(F.median(F.when(F.col(ltv) > threshold, F.col(mi).cast("double")))).scalar()
     value = F.col(mi).cast("double")
     filled = (
         F.when(value.isNotNull(), value)
         .when(F.col(ltv) <= threshold, F.lit(0.0))
-        .when(F.col(ltv) > threshold, F.col("_mi_median"))
+        .when(F.col(ltv) > threshold, median)
     )
-    return joined.withColumn(mi, filled).drop("_mi_median")
+    return df.withColumn(mi, filled)
 
 
 def impute_median_mode(
@@ -111,7 +110,9 @@ def impute_median_mode(
     key-like text column never builds one in-memory frequency map.
     """
     fit = df if fit_on is None else fit_on
-    filler = fit.agg(*[F.median(F.col(c).cast("double")).alias(f"_fill_{c}") for c in numeric]) if numeric else None
+    # Each fill value is a scalar subquery; Spark merges those over the same
+    # aggregation into one job, and no join with the data is needed.
+    fills = {c: fit.agg(F.median(F.col(c).cast("double"))).scalar() for c in numeric}
     if categorical:
         stacked = fit.select(
             F.explode(
@@ -120,15 +121,11 @@ def impute_median_mode(
         ).select("kv.name", "kv.value")
         counts = stacked.where(F.col("value").isNotNull()).groupBy("name", "value").count()
         best = counts.groupBy("name").agg(F.min(F.struct((-F.col("count")).alias("rank"), F.col("value"))).alias("top"))
-        modes = best.agg(
-            *[F.max(F.when(F.col("name") == c, F.col("top.value"))).alias(f"_fill_{c}") for c in categorical]
-        )
-        filler = modes if filler is None else filler.crossJoin(modes)
-    if filler is None:
+        for c in categorical:
+            fills[c] = best.agg(F.max(F.when(F.col("name") == c, F.col("top.value")))).scalar()
+    if not fills:
         return df
-    joined = df.crossJoin(F.broadcast(filler))
-    fills = {c: F.coalesce(F.col(c), F.col(f"_fill_{c}").cast(df.schema[c].dataType)) for c in [*numeric, *categorical]}
-    return joined.withColumns(fills).drop(*[f"_fill_{c}" for c in [*numeric, *categorical]])
+    return df.withColumns({c: F.coalesce(F.col(c), value.cast(df.schema[c].dataType)) for c, value in fills.items()})
 
 
 def group_rare_categories(

@@ -23,10 +23,11 @@ def default_rate_by_vintage(featured: DataFrame, latest_month: DataFrame, n: int
     one row per loan-month does not change its set of months, so it is read from
     the month column alone.
     """
-    latest = latest_month
+    # A scalar subquery: computed once, then compared in the filter of every row.
+    latest = latest_month.select("_latest_m").scalar()
     label = f"BEHAVIORAL_DEFAULT_{horizon}M"
-    kept = featured.crossJoin(F.broadcast(latest)).where(
-        (F.col("LABEL_COMPLETE") == 1) & (F.col("IN_DEFAULT") == 0) & (F.col(M) + horizon <= F.col("_latest_m"))
+    kept = featured.where(
+        (F.col("LABEL_COMPLETE") == 1) & (F.col("IN_DEFAULT") == 0) & (F.col(M) + horizon <= latest)
     )
     grouped = kept.groupBy(VINTAGE, f"MAX_DPD_{n}").agg(
         F.count(F.lit(1)).alias("ROWS"), F.count_if(F.col(label) == 1).alias("DEFAULTS")

@@ -92,15 +92,21 @@ def start_panel_ingest(
     columns=STREAM_COLUMNS,
     files_per_batch: int = 1,
     available_now: bool = True,
+    bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the stream over ``landing_dir``; with ``available_now`` it processes
-    every file present and stops."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-        .select(*columns)
-    )
+    every file present and stops.
+
+    A micro-batch takes ``files_per_batch`` files, or, when ``bytes_per_batch``
+    is given (a byte count), files up to about that size, which keeps the
+    batch size steady when deliveries arrive as many files of varying size.
+    """
+    reader = spark.readStream.schema(schema)
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing_dir).select(*columns)
     stored = T.StructType([schema[c] for c in columns])
     handler = PanelIngest(PanelStore(spark, store_root, stored), counts_path, name="stream")
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)

@@ -119,3 +119,34 @@ def test_cut_does_not_depend_on_partitioning_or_order(spark):
     base = beh.feature_panel(raw)
     shuffled = beh.feature_panel(raw.repartition(7, F.rand(11)).orderBy(F.rand(5)))
     assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
+
+
+def test_stream_in_byte_sized_batches_equals_batch_cut(spark):
+    from loanlens.streaming.ingest import start_panel_ingest, stored_panel
+
+    deliveries = tables.performance(spark, data_dir("sf0.001"))
+    landing = _tmp() + "/landing"
+    years = sorted(r.y for r in deliveries.select(F.date_format("DELIVERED_AT", "yyyy").alias("y")).distinct().collect())
+    for year in years:
+        batch_rows(deliveries, year).write.mode("append").parquet(landing)
+    store = _tmp()
+    start_panel_ingest(spark, landing, deliveries.schema, store, _tmp(), bytes_per_batch=64 * 1024).awaitTermination()
+    cols = ["LOAN_SEQUENCE_NUMBER", "MONTHLY_REPORTING_PERIOD", "DELIVERED_AT", "CURRENT_ACTUAL_UPB"]
+    got = stored_panel(spark, store, deliveries.schema).select(*cols)
+    want = latest_rows(deliveries).select(*cols)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_fitted_values_attach_without_a_cross_join(spark):
+    from loanlens.jobs import loans as loan_jobs
+    from loanlens.jobs import pipeline
+
+    d = data_dir("sf0.001")
+    for job in (
+        loan_jobs.impute_median_mode,
+        loan_jobs.impute_mi_by_ltv,
+        features.default_rate_by_vintage,
+        pipeline.removal_report,
+    ):
+        plan = _plan(job(spark, d))
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
