@@ -99,7 +99,9 @@ class StageTables:
             clean_loans = self.clean_loans()
             delivered = tables.performance(self.spark, self.tables_dir).withColumn(_PERIOD_TEXT, F.col(PERIOD))
             repaired = panel_plan.repair_panel(delivered, clean_loans)
-            repaired = write_parquet(repaired, f"{self.root}/panel_repaired")
+            # The removed keys need only the key, balance, estimated LTV and three
+            # loan fields, so this pass scans a few columns; the repaired panel is
+            # then written once, already without the removed loans.
             removed = write_parquet(panel_plan.unrepairable_loans(repaired, clean_loans), f"{self.root}/removed_keys")
             panel = panel_plan.exclude_loans(repaired, removed).select(*CLEAN_PANEL_COLUMNS)
             loans = panel_plan.exclude_loans(clean_loans, removed)

@@ -74,9 +74,9 @@ class PanelStore:
         touched = batch.select(PERIOD).distinct()
         current = self.read().join(touched, PERIOD, "left_semi")
         # Tasks read the old month files before the job commits the new ones.
-        # Range-clustered by month, then loan: each task writes one or two month
-        # folders, and a very large loan is still split across tasks.
-        merged = latest_rows(current.unionByName(batch)).repartitionByRange(PERIOD, KEY)
+        # Rebalanced on the month: each task writes one or two month folders, and
+        # adaptive execution splits a very large month into several tasks.
+        merged = latest_rows(current.unionByName(batch)).hint("rebalance", PERIOD)
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(
             self.data_path
         )

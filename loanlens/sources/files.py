@@ -117,21 +117,20 @@ def write_parquet(
 ) -> DataFrame:
     """Write a Parquet table, optionally partitioned and sorted within files.
 
-    A partitioned write is range-partitioned first on the partition columns, then
-    on ``sort_within`` (or the loan key and month when present): each task holds a
-    contiguous slice and writes one or two folders' files instead of one file per
-    folder, and sampled boundaries split even a very large folder or loan across
-    tasks. With ``sort_within`` every file also comes out sorted. The table is
-    read back with the written schema and column order.
+    A partitioned write is first rebalanced on the partition columns: rows of a
+    folder go to the same tasks, so each task writes one or two folders' files
+    instead of one file per folder, and adaptive execution splits a very large
+    folder into several tasks of the advisory size. Unlike range partitioning,
+    this needs no sampling pass, so the plan feeding the write runs once. With
+    ``sort_within`` every file also comes out sorted. The table is read back with
+    the written schema and column order.
     """
     schema = df.schema
     out = df
-    if partition_by or sort_within:
-        cluster = list(sort_within) or [c for c in (KEY, PERIOD) if c in df.columns]
-        order = [*partition_by, *cluster]
-        out = out.repartitionByRange(*order)
-        if sort_within:
-            out = out.sortWithinPartitions(*order)
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
+    if sort_within:
+        out = out.sortWithinPartitions(*partition_by, *sort_within)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
