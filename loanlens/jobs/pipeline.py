@@ -23,6 +23,7 @@ from loanlens.functions.codes import exit_code, exit_reason
 from loanlens.functions.months import parse_month
 from loanlens.jobs import tables
 from loanlens.operators.dedupe import one_row_per_loan
+from loanlens.operators.quality import same_rows
 from loanlens.plans import origination as loan_plan
 from loanlens.plans import performance as panel_plan
 from loanlens.plans.upsert import PanelStore, load_in_batches
@@ -200,11 +201,6 @@ def join_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _matches(written: DataFrame, back: DataFrame) -> bool:
-    back = back.select(*[F.col(f.name).cast(f.dataType) for f in written.schema.fields])
-    return written.exceptAll(back).isEmpty() and back.exceptAll(written).isEmpty()
-
-
 def export_stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the final loan table and the clean panel as CSV and Parquet, read
     each back and report rows, columns and whether the read-back matches."""
@@ -219,7 +215,7 @@ def export_stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         csv_back = write_stage_csv(table, f"{root}/{name}_csv")
         parquet_back = write_parquet(table, f"{root}/{name}_parquet", partition_by=partition_by)
         for fmt, back in (("csv", csv_back), ("parquet", parquet_back)):
-            rows.append((name, fmt, back.count(), len(back.columns), _matches(table, back)))
+            rows.append((name, fmt, back.count(), len(back.columns), same_rows(table, back)))
     schema = T.StructType(
         [
             T.StructField("TABLE_NAME", T.StringType()),

@@ -159,3 +159,18 @@ def check_domains(df: DataFrame, rules: Sequence[tuple], file_kind: str) -> Data
         ]
     )
     return wide.select(F.explode(records).alias("r")).select("r.*")
+
+
+def same_rows(expected: DataFrame, got: DataFrame) -> bool:
+    """Whether two tables hold the same rows as multisets (repeats count, nulls
+    equal nulls). ``got`` is cast to ``expected``'s column types first.
+
+    One aggregation: rows of ``expected`` count +1 and rows of ``got`` -1 per
+    distinct full row, partially combined before a single shuffle; the tables
+    match when every distinct row sums to zero.
+    """
+    cols = expected.columns
+    got = got.select(*[F.col(f.name).cast(f.dataType) for f in expected.schema.fields])
+    tagged = expected.select(*cols, F.lit(1).alias("_side")).unionByName(got.select(*cols, F.lit(-1).alias("_side")))
+    unbalanced = tagged.groupBy(*cols).agg(F.sum("_side").alias("_balance")).where(F.col("_balance") != 0)
+    return unbalanced.isEmpty()

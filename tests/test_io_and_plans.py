@@ -150,3 +150,34 @@ def test_fitted_values_attach_without_a_cross_join(spark):
     ):
         plan = _plan(job(spark, d))
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
+
+
+def test_same_rows_compares_multisets(spark):
+    from loanlens.operators.quality import same_rows
+
+    schema = "K int, S string, V double"
+    rows = [(1, "x", None), (1, "x", None), (2, None, 1.5), (3, "", 0.0)]
+    base = spark.createDataFrame(rows, schema)
+    assert same_rows(base, spark.createDataFrame(list(reversed(rows)), schema))
+    # One repeat fewer, or one row more, is a difference.
+    assert not same_rows(base, spark.createDataFrame(rows[1:], schema))
+    assert not same_rows(base, spark.createDataFrame([*rows, (2, None, 1.5)], schema))
+    # Null and empty text stay apart.
+    assert not same_rows(base, spark.createDataFrame([*rows[:3], (3, None, 0.0)], schema))
+    # Types of the read-back are cast to the written ones first.
+    as_text = spark.createDataFrame([(str(k), s, None if v is None else str(v)) for k, s, v in rows], "K string, S string, V string")
+    assert same_rows(base, as_text)
+
+
+def test_export_stage_tables_reads_back_what_it_wrote(spark):
+    from loanlens.catalog import CLEAN_LOAN_COLUMNS, CLEAN_PANEL_COLUMNS
+    from loanlens.jobs import pipeline
+
+    d = data_dir("sf0.001")
+    report = {(r.TABLE_NAME, r.FORMAT): r for r in pipeline.export_stage_tables(spark, d).collect()}
+    assert set(report) == {("loans", "csv"), ("loans", "parquet"), ("panel", "csv"), ("panel", "parquet")}
+    assert all(r.MATCHES for r in report.values())
+    panel_rows = pipeline.clean_performance(spark, d).count()
+    assert report[("panel", "csv")].ROWS == report[("panel", "parquet")].ROWS == panel_rows
+    assert report[("panel", "parquet")].COLUMNS == len(CLEAN_PANEL_COLUMNS)
+    assert report[("loans", "csv")].COLUMNS == len(CLEAN_LOAN_COLUMNS)
