@@ -57,8 +57,20 @@ def normalized(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def _close(x, y) -> bool:
+    """Equal after normalising, or floats equal to nine significant digits (two
+    engines may round a power or a long sum differently in the last bit)."""
+    if x == y:
+        return True
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        return all(_close(u, v) for u, v in zip(x, y))
+    return False
+
+
 def assert_same_rows(got, expected, label=""):
     a, b = normalized(got), normalized(expected)
     assert len(a) == len(b), f"{label}: {len(a)} rows, expected {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"{label}: first differing row\n got      {x}\n expected {y}"
+        assert _close(x, y), f"{label}: first differing row\n got      {x}\n expected {y}"
