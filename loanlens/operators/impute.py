@@ -110,9 +110,15 @@ def impute_median_mode(
     key-like text column never builds one in-memory frequency map.
     """
     fit = df if fit_on is None else fit_on
-    # Each fill value is a scalar subquery; Spark merges those over the same
-    # aggregation into one job, and no join with the data is needed.
-    fills = {c: fit.agg(F.median(F.col(c).cast("double"))).scalar() for c in numeric}
+    # All medians come from one aggregation and all modes from another, each a
+    # single struct-valued scalar subquery: computed once, read field by field,
+    # with no join against the data.
+    fills = {}
+    if numeric:
+        medians = fit.agg(
+            F.struct(*[F.median(F.col(c).cast("double")).alias(c) for c in numeric])
+        ).scalar()
+        fills.update({c: medians.getField(c) for c in numeric})
     if categorical:
         stacked = fit.select(
             F.explode(
@@ -121,8 +127,10 @@ def impute_median_mode(
         ).select("kv.name", "kv.value")
         counts = stacked.where(F.col("value").isNotNull()).groupBy("name", "value").count()
         best = counts.groupBy("name").agg(F.min(F.struct((-F.col("count")).alias("rank"), F.col("value"))).alias("top"))
-        for c in categorical:
-            fills[c] = best.agg(F.max(F.when(F.col("name") == c, F.col("top.value")))).scalar()
+        modes = best.agg(
+            F.struct(*[F.max(F.when(F.col("name") == c, F.col("top.value"))).alias(c) for c in categorical])
+        ).scalar()
+        fills.update({c: modes.getField(c) for c in categorical})
     if not fills:
         return df
     return df.withColumns({c: F.coalesce(F.col(c), value.cast(df.schema[c].dataType)) for c, value in fills.items()})
