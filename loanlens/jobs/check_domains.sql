@@ -26,7 +26,7 @@ vals AS (
     SELECT 'performance' AS FILE_KIND, FIELD_NAME, v
     FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM loan_performance) ON COLUMNS(*) INTO NAME FIELD_NAME VALUE v)
 ),
-judged AS (
+rated AS (
     SELECT r.FILE_KIND, r.FIELD_NAME, r.data_type, vals.v,
         (r.ALLOWED_CODES IS NOT NULL AND NOT (list_contains(r.ALLOWED_CODES, trim(vals.v)) OR ok))
         OR coalesce(((r.MIN_VALUE IS NOT NULL AND TRY_CAST(trim(vals.v) AS DOUBLE) < r.MIN_VALUE)
@@ -48,7 +48,7 @@ counted AS (
             WHEN any_value(data_type) = 'DOUBLE' THEN CAST(min(TRY_CAST(v AS DOUBLE)) FILTER (WHERE bad) AS VARCHAR)
             ELSE min(v) FILTER (WHERE bad)
         END AS example
-    FROM judged
+    FROM rated
     GROUP BY FILE_KIND, FIELD_NAME
 )
 SELECT r.FILE_KIND, r.FIELD_NAME, CAST(coalesce(c.checked, 0) AS BIGINT) AS CHECKED,
