@@ -2,7 +2,7 @@
 
 Every line is judged on its own:
 
-* **punctuation** - prose lines end with a closing mark, and few of their words carry
+* **punctuation** - prose lines hold a full sentence or end with a closing mark, and few of their words carry
   stray symbols or repeated exclamation marks;
 * **navigation** - separators such as ``|`` or ``>`` between many of the words;
 * **boilerplate** - licence, copyright, cookie or sign-up phrases.
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 # Marks that may close a sentence, also inside quotation marks or brackets.
 CLOSING = tuple(".!?:;…。！？\"'”’»)]")
+SENTENCE_END = re.compile(r"\w[.!?]\s")
 SYMBOLS = re.compile(rb"[#*$%&|<>]")
 CLUTTERED = re.compile(r"[#*$%&]{2,}|[!?]{2,}")
 SEPARATORS = re.compile(r"(?:^|\s)(?:[|>»›•·/\\-]+)(?=\s|$)")
@@ -60,7 +61,7 @@ def repeated_words(words: list[bytes], window: int = 5) -> int:
 
 def line_fails(line: str, n_words: int) -> bool:
     """Whether a line with words fails the punctuation, navigation or boilerplate rule."""
-    if not line.rstrip().endswith(CLOSING):
+    if not line.rstrip().endswith(CLOSING) and not SENTENCE_END.search(line):
         return True
     if 3 * len(CLUTTERED.findall(line)) > n_words:
         return True
