@@ -29,40 +29,46 @@ from pyspark.sql import types as T
 
 from loanlens.llm.tables import number_rows, row_slice, written
 
-# White space around a blank joins it into one token, so such texts are not cut at blanks.
-BLANK_RUN = re.compile(r"\s (?:\s|\Z)")
-CACHED_WORDS = 400_000
-TEXT_BATCH = 1 << 22
+# A run of white space is one token, so texts that have one are not cut into words.
+SPACE_RUN = re.compile(r"\s\s|[^\S \n]|\0")
+KNOWN_WORDS = 300_000
+TEXT_BATCH = 1 << 20
 
 
 class WordEncoder:
-    """Token ids of whole texts, remembering the ids of words already seen.
+    """Token ids (as bytes) of whole texts, remembering the ids of words already seen.
 
-    Byte-level BPE never joins a blank to the word before it, so a text may be
-    encoded word by word, each with its leading blank.
+    Byte-level BPE never joins a blank or line feed to the word before it, so a text may
+    be encoded word by word, each with its leading blank. New words are encoded together,
+    one on a line.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [self.split(t) for t in texts]
-        if len(self.known) > CACHED_WORDS:
+        self.line_feed = self.ids("\n")
+        self.known: dict[str, bytes] = {}
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: list[str], together: int = 4096) -> None:
+        for start in range(0, len(words), together):
+            part = words[start : start + together]
+            ids = np.append(self.ids("\n".join(part)), self.line_feed)
+            ends = np.flatnonzero(ids == self.line_feed[0]).tolist()
+            raw = ids.tobytes()
+            self.known.update(zip(part, (raw[4 * a : 4 * b] for a, b in zip([0, *(e + 1 for e in ends)], ends))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        words = [None if SPACE_RUN.search(t) else t.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0") for t in texts]
+        if len(self.known) > KNOWN_WORDS:
             self.known = {}
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = code.ids
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, w)), np.uint32) for w in words]
-
-    @staticmethod
-    def split(text: str) -> list[str]:
-        if BLANK_RUN.search(text):
-            return [text]
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
+        new = set(chain.from_iterable(filter(None, words))).difference(self.known, ("", "\n"))
+        self.learn(list(new))
+        self.known |= {"": b"", "\n": self.line_feed.tobytes()}
+        return [b"".join(map(self.known.__getitem__, w)) if w else self.ids(t).tobytes() for w, t in zip(words, texts)]
 
 
 def text_batches(texts: list[str]) -> Iterator[tuple[int, int]]:
@@ -91,9 +97,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
             for a, b in text_batches(texts):
                 rows = []
                 for doc_id, ids in zip(doc_ids[a:b], encoder.encode(texts[a:b])):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-                    rows += [(doc_id, i, s, e - s, ids[s:e].tobytes()) for i, (s, e) in enumerate(zip(edges, edges[1:]))]
+                    ids += end_id.to_bytes(4, "little")
+                    size = len(ids) // 4
+                    edges = [0, *range(size % capacity or capacity, size + 1, capacity)]
+                    rows += [(doc_id, i, s, e - s, ids[4 * s : 4 * e]) for i, (s, e) in enumerate(zip(edges, edges[1:]))]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 

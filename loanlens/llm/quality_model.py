@@ -29,9 +29,8 @@ BYTE_GROUPS = [
 ]
 
 
-def text_statistics(text: str) -> list[float]:
-    """``STATISTICS`` of the whole text: mostly shares of its bytes."""
-    raw = text.encode("utf-8", "surrogatepass")
+def text_statistics(raw: bytes) -> list[float]:
+    """``STATISTICS`` of a whole UTF-8 text: mostly shares of its bytes."""
     counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
     words, lines = raw.split(), [x for x in raw.split(b"\n") if x.strip()]
     size = max(len(raw), 1)
@@ -47,10 +46,10 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stats = [text_statistics(t or "") for t in batch.column(1).to_pylist()]
+            stats = [text_statistics(t or b"") for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(stats, pa.list_(pa.float64()))], ["doc_id", "stats"])
 
-    return docs.select("doc_id", "text").mapInArrow(rows, docs.select("doc_id").schema.add("stats", T.ArrayType(T.DoubleType())))
+    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(rows, docs.select("doc_id").schema.add("stats", T.ArrayType(T.DoubleType())))
 
 
 def matrix(column: pa.Array) -> np.ndarray:

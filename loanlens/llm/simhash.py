@@ -43,9 +43,9 @@ def majority_bits(hashes: np.ndarray) -> int:
     return int.from_bytes(np.packbits(counts * 2 > n, axis=1, bitorder="little").tobytes(), "little")
 
 
-def fingerprint(text: str, shingle_words: int, seed: int = 42) -> int:
-    """SimHash of the whole text; 0 if it has no word."""
-    words = text.encode("utf-8", "surrogatepass").lower().split()  # lower-cases A-Z only
+def fingerprint(text: bytes, shingle_words: int, seed: int = 42) -> int:
+    """SimHash of the whole UTF-8 text; 0 if it has no word."""
+    words = text.lower().split()  # lower-cases A-Z only
     if not words:
         return 0
     joined = b" ".join(words)
@@ -61,10 +61,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t or "", shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
+            found = np.array([fingerprint(t or b"", shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(rows, "doc_id long, fingerprint long")
 
 
 def near_pairs(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -230,7 +230,7 @@ def items_of(table: pa.Table, kind: str, dtype: np.dtype) -> np.ndarray:
 
 def texts_of(table: pa.Table) -> dict[int, tuple[bytes, int]]:
     """Text and row by document; of rows that repeat an id, the one whose text sorts first."""
-    texts = [(text or "").encode("utf-8", "surrogatepass") for text in table["text"].to_pylist()]
+    texts = [text or b"" for text in table["text"].to_pylist()]
     rows = sorted(zip(table["_doc"].to_pylist(), texts, range(len(texts))), reverse=True)
     return {doc: (text, row) for doc, text, row in rows}
 
@@ -241,10 +241,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False, bu
     ``n_spans`` counts the maximal removed runs. With ``as_text``, ``kept`` is a string, and
     a character that a range cuts in half goes with it. A null text counts as empty. Rows
     that repeat a ``doc_id`` count as one document, the one whose text sorts first. Added
-    columns replace columns with the same names. ``length`` is at least 40. ``buckets`` (default: two for each shuffle partition) sets how finely
+    columns replace columns with the same names. ``length`` is at least 40. ``buckets`` (default: four for each shuffle partition) sets how finely
     texts and segments are dealt; a bucket must fit in a task's memory.
     """
-    buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(texts: pa.Table) -> pa.Table:
         """File the segments of a group of documents; mark those that repeat within the group."""
@@ -308,7 +308,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False, bu
     others = [c for c in docs.columns if c not in ("text", "kept", *COUNTS)]
     doc = F.col("doc_id").cast("long")
     home = F.pmod(F.xxhash64(doc), F.lit(buckets)).cast("int")
-    texts = docs.select(*others, "text", doc.alias("_doc"), home.alias("bucket")).groupBy("bucket")
+    texts = docs.select(*others, F.col("text").cast("binary"), doc.alias("_doc"), home.alias("bucket")).groupBy("bucket")
     result = docs.select(*others).schema.add("kept", "string" if as_text else "binary")
     for name in COUNTS:
         result.add(name, "long")
