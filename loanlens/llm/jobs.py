@@ -20,9 +20,9 @@ from loanlens.sources.files import read_table
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
-def tokenizer_file() -> str:
+def token_ranks() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_table(docs: DataFrame) -> DataFrame:
-    pieces = packing.token_pieces(docs, tokenizer_file(), capacity=2048, end_id=0)
+    pieces = packing.token_pieces(docs, token_ranks(), capacity=2048, end_id=0)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
 
 

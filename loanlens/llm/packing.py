@@ -15,7 +15,7 @@ place in the plan.
 
 from __future__ import annotations
 
-import re
+import base64
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,84 +23,46 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.llm.tables import number_rows, row_slice, written
 
-# A run of white space is one token, so texts that have one are not cut into words.
-SPACE_RUN = re.compile(r"\s\s|[^\S \n]|\0")
-KNOWN_WORDS = 300_000
-TEXT_BATCH = 1 << 20
+# How byte-level BPE of this family splits a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
 
-class WordEncoder:
-    """Token ids (as bytes) of whole texts, remembering the ids of words already seen.
+def load_encoding(ranks_file: str) -> tiktoken.Encoding:
+    """Tokenizer from a file with a token in base 64 and its id on every line.
 
-    Byte-level BPE never joins a blank or line feed to the word before it, so a text may
-    be encoded word by word, each with its leading blank. New words are encoded together,
-    one on a line.
+    The text of the end marker, which follows the last id, is read as that marker.
     """
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.line_feed = self.ids("\n")
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def learn(self, words: list[str], together: int = 4096) -> None:
-        for start in range(0, len(words), together):
-            part = words[start : start + together]
-            ids = np.append(self.ids("\n".join(part)), self.line_feed)
-            ends = np.flatnonzero(ids == self.line_feed[0]).tolist()
-            raw = ids.tobytes()
-            self.known.update(zip(part, (raw[4 * a : 4 * b] for a, b in zip([0, *(e + 1 for e in ends)], ends))))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [None if SPACE_RUN.search(t) else t.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0") for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = set(chain.from_iterable(filter(None, words))).difference(self.known, ("", "\n"))
-        self.learn(list(new))
-        self.known |= {"": b"", "\n": self.line_feed.tobytes()}
-        return [b"".join(map(self.known.__getitem__, w)) if w else self.ids(t).tobytes() for w, t in zip(words, texts)]
-
-
-def text_batches(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts of about ``TEXT_BATCH`` characters together."""
-    start = chars = 0
-    for i, text in enumerate(texts):
-        chars += len(text)
-        if chars >= TEXT_BATCH or i + 1 == len(texts):
-            yield start, i + 1
-            start, chars = i + 1, 0
-
-
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+
+def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenize ``text`` and cut it to pieces of at most ``capacity`` tokens.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (tokens before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit). ``end_id`` closes every document, so a
     null or empty text is one piece of one token. All pieces but a document's first
-    are full. ``tokenizer_file`` must be readable on every executor.
+    are full. ``ranks_file`` must be readable on every executor.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoding = load_encoding(ranks_file)
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in text_batches(texts):
+            for start in range(0, batch.num_rows, 256):
                 rows = []
-                for doc_id, ids in zip(doc_ids[a:b], encoder.encode(texts[a:b])):
-                    ids += end_id.to_bytes(4, "little")
-                    size = len(ids) // 4
-                    edges = [0, *range(size % capacity or capacity, size + 1, capacity)]
-                    rows += [(doc_id, i, s, e - s, ids[4 * s : 4 * e]) for i, (s, e) in enumerate(zip(edges, edges[1:]))]
+                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(start, 256).columns)):
+                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                    edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
+                    rows += [(doc_id, i, s, e - s, ids[s:e].tobytes()) for i, (s, e) in enumerate(zip(edges, edges[1:]))]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
