@@ -19,6 +19,7 @@ import base64
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -35,9 +36,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 END_OF_TEXT = "<|endoftext|>"
 
 
+@lru_cache(maxsize=1)
 def load_encoding(ranks_file: str) -> tiktoken.Encoding:
     """Tokenizer from a file with a token in base 64 and its id on every line.
 
+    It takes much memory, so a Python worker builds it once for all its tasks.
     The text of the end marker, which follows the last id, is read as that marker.
     """
     with open(ranks_file, "rb") as lines:
