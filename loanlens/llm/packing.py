@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.llm.tables import number_rows, row_slice, written
+from loanlens.llm.tables import row_slice, written
 
 # How byte-level BPE of this family splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -146,41 +146,46 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[Bins]:
     return full + list(chain.from_iterable(open_bins.values()))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, slices: int = 256) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, slices: int = 64) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (place in the sequence, gapless from 0).
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length`` from 1 to ``capacity``; other
-    columns are carried along, so leave out wide ones. It is written once. Equal
-    rows and very common lengths are dealt over ``slices`` tasks. An empty table
-    gives an empty result.
+    columns are carried along, so leave out wide ones. It is written once. Pieces of one
+    length are dealt over up to ``slices`` tasks. An empty table gives an empty result.
     """
     pieces = pieces.drop("sequence_id", "offset")
+    names = pieces.columns
     stored = written(pieces.withColumn("_slice", row_slice(slices)), "pieces")
-    counts = {r["length"]: r["count"] for r in stored.groupBy("length").count().collect()}
-    places, sequences = [], 0
+    # How many pieces of a length come before each slice: at most capacity times slices numbers.
+    before = np.zeros((capacity + 1, slices + 1), np.int64)
+    for row in stored.groupBy("length", "_slice").count().collect():
+        before[row["length"], row["_slice"] + 1] = row["count"]
+    before = before.cumsum(axis=1)
+    counts = {int(n): int(before[n, -1]) for n in np.flatnonzero(before[:, -1])}
+    runs, sequences = [], 0
     for bins in packing_plan(counts, capacity):
-        places += [(length, first, each, offset, sequences) for length, first, each, offset in bins.parts]
+        runs += [(length, first, each, offset, sequences) for length, first, each, offset in bins.parts]
         sequences += bins.count
-    # One row per run of pieces, by length and first number; at most a few for each length.
-    plan = np.array(sorted(places), np.int64).reshape(-1, 5)
-    lengths, firsts = plan[:, 0].copy(), plan[:, 1].copy()
-    bounds = {int(n): np.searchsorted(lengths, [n, n + 1]) for n in counts}
-
-    names = pieces.columns
+    plan = np.array(sorted(runs), np.int64).reshape(-1, 5)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        following = before[:, :-1].ravel()  # a copy: numbers go up as pieces are placed
+        begins = np.searchsorted(plan[:, 0], np.arange(capacity + 2))
         for batch in batches:
-            length, number = (batch.column(c).to_numpy() for c in ("length", "_number"))
-            row = np.empty(len(length), np.int64)
+            length, part = batch.column("length").to_numpy(), batch.column("_slice").to_numpy()
+            key = length * slices + part
+            order = np.argsort(key, kind="stable")
+            number = np.empty(len(key), np.int64)
+            number[order] = following[key[order]] + np.arange(len(key)) - np.searchsorted(key[order], key[order])
+            np.add.at(following, key, 1)
+            run = np.empty(len(key), np.int64)
             for n in np.unique(length):
-                here = length == n
-                a, b = bounds[int(n)]
-                row[here] = a + np.searchsorted(firsts[a:b], number[here], "right") - 1
-            _, first, each, offset, sequence = plan[row].T
+                a, b = begins[n : n + 2]
+                run[length == n] = a + np.searchsorted(plan[a:b, 1], number[length == n], "right") - 1
+            _, first, each, offset, sequence = plan[run].T
             bin_, nth = np.divmod(number - first, each)
             kept = [batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(sequence + bin_), pa.array(offset + nth * length)], [*names, "sequence_id", "offset"])
 
-    numbered = number_rows(stored, ["length"], "_slice", ["doc_id", "piece"], "_number")
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return numbered.select(*names, "_number").mapInArrow(place, schema)
+    return stored.repartition("length", "_slice").sortWithinPartitions("doc_id", "piece").mapInArrow(place, schema)
