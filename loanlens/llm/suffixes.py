@@ -241,10 +241,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False, bu
     ``n_spans`` counts the maximal removed runs. With ``as_text``, ``kept`` is a string, and
     a character that a range cuts in half goes with it. A null text counts as empty. Rows
     that repeat a ``doc_id`` count as one document, the one whose text sorts first. Added
-    columns replace columns with the same names. ``length`` is at least 40. ``buckets`` (default: four for each shuffle partition) sets how finely
+    columns replace columns with the same names. ``length`` is at least 40. ``buckets`` (default: one for each shuffle partition) sets how finely
     texts and segments are dealt; a bucket must fit in a task's memory.
     """
-    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(texts: pa.Table) -> pa.Table:
         """File the segments of a group of documents; mark those that repeat within the group."""
