@@ -207,16 +207,8 @@ PERFORMANCE_CODES = (
     "BORROWER_ASSISTANCE_STATUS_CODE",
 )
 
-# Valid zero-balance (exit) codes and the reason each one names.
-EXIT_REASONS = {
-    "01": "prepaid or matured",
-    "02": "third-party sale",
-    "03": "short sale or charge-off",
-    "09": "repossessed property disposed",
-    "15": "whole-loan sale",
-    "16": "reperforming loan sale",
-    "96": "removal for defect",
-}
+# Valid zero-balance (exit) codes.
+EXIT_CODES = ("01", "02", "03", "09", "15", "16", "96")
 # Exit codes that count as a credit default.
 DEFAULT_EXIT_CODES = ("02", "03", "09")
 PREPAID_EXIT_CODE = "01"

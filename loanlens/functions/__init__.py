@@ -6,7 +6,7 @@ from loanlens.functions.codes import (
     delinquency_bucket,
     delinquency_level,
     exit_code,
-    exit_reason,
+    exit_text,
     is_reo,
 )
 from loanlens.functions.months import is_invalid_month, month_from_index, month_index, parse_month
@@ -18,7 +18,7 @@ __all__ = [
     "delinquency_bucket",
     "delinquency_level",
     "exit_code",
-    "exit_reason",
+    "exit_text",
     "id_year",
     "implied_property_value",
     "is_blank",

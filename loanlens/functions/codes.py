@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from loanlens.catalog import (
     DEFAULT_EXIT_CODES,
     DEFAULT_LEVEL,
-    EXIT_REASONS,
     REO_LEVEL,
     REO_STATUS,
 )
@@ -32,14 +31,16 @@ def is_reo(status: Column | str) -> Column:
     return F.when(F.trim(col_of(status)) == REO_STATUS, 1).otherwise(0)
 
 
-def exit_code(code: Column | str) -> Column:
-    """Zero-balance code as trimmed two-digit text (``"1"`` becomes ``"01"``)."""
+def exit_text(code: Column | str) -> Column:
+    """Zero-balance code as trimmed text, a single digit with a leading zero
+    (``"1"`` becomes ``"01"``); blank text stays empty."""
     t = F.trim(col_of(code))
-    return (
-        F.when(t == "", F.lit(None).cast("string"))
-        .when(F.length(t) == 1, F.lpad(t, 2, "0"))
-        .otherwise(t)
-    )
+    return F.when(t.rlike("^[0-9]$"), F.lpad(t, 2, "0")).otherwise(t)
+
+
+def exit_code(code: Column | str) -> Column:
+    """:func:`exit_text`, with blank text as null."""
+    return F.nullif(exit_text(code), F.lit(""))
 
 
 def default_event(status: Column | str, code: Column | str) -> Column:
@@ -51,15 +52,6 @@ def default_event(status: Column | str, code: Column | str) -> Column:
     return F.when(event, 1).otherwise(0)
 
 
-def exit_reason(code: Column | str) -> Column:
-    """Plain-language reason for an exit code; ``unknown`` for unlisted codes."""
-    c = exit_code(code)
-    expr = None
-    for value, reason in EXIT_REASONS.items():
-        expr = (F.when(c == value, reason) if expr is None else expr.when(c == value, reason))
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise("unknown"))
-
-
 def delinquency_bucket(level: Column | str) -> Column:
     """Roll-rate bucket of a level: ``0``..``3`` or ``4+`` (RA included)."""
     lv = col_of(level)

@@ -24,9 +24,8 @@ def parse_month(c: Column | str) -> Column:
 
 
 def is_invalid_month(c: Column | str) -> Column:
-    """True for present (non-blank) text that is not a valid ``YYYYMM`` month."""
-    t = F.trim(col_of(c))
-    return (t != "") & ~t.rlike(VALID_MONTH)
+    """True for present text, blank included, that is not a valid ``YYYYMM`` month."""
+    return ~F.trim(col_of(c)).rlike(VALID_MONTH)
 
 
 def month_index(date_col: Column | str) -> Column:

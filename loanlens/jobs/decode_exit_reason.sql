@@ -1,7 +1,7 @@
 WITH s AS (
-    SELECT *, CASE WHEN trim(ZERO_BALANCE_CODE) = '' THEN NULL WHEN length(trim(ZERO_BALANCE_CODE)) = 1 THEN lpad(trim(ZERO_BALANCE_CODE), 2, '0') ELSE trim(ZERO_BALANCE_CODE) END AS code FROM loan_performance
+    SELECT *, CASE WHEN regexp_full_match(trim(ZERO_BALANCE_CODE), '[0-9]') THEN '0' || trim(ZERO_BALANCE_CODE) ELSE trim(ZERO_BALANCE_CODE) END AS code
+    FROM loan_performance WHERE ZERO_BALANCE_CODE IS NOT NULL
 )
-SELECT LOAN_SEQUENCE_NUMBER, MONTHLY_REPORTING_PERIOD, code AS CODE,
-    CASE code WHEN '01' THEN 'prepaid or matured' WHEN '02' THEN 'third-party sale' WHEN '03' THEN 'short sale or charge-off' WHEN '09' THEN 'repossessed property disposed' WHEN '15' THEN 'whole-loan sale' WHEN '16' THEN 'reperforming loan sale' WHEN '96' THEN 'removal for defect' ELSE 'unknown' END AS REASON,
-    CASE WHEN regexp_full_match(trim(ZERO_BALANCE_EFFECTIVE_DATE), '[1-9][0-9]{3}(0[1-9]|1[0-2])') THEN make_date(CAST(substr(trim(ZERO_BALANCE_EFFECTIVE_DATE), 1, 4) AS INTEGER), CAST(substr(trim(ZERO_BALANCE_EFFECTIVE_DATE), 5, 2) AS INTEGER), 1) END AS EXIT_MONTH
-FROM s WHERE code IS NOT NULL
+SELECT s.LOAN_SEQUENCE_NUMBER, s.MONTHLY_REPORTING_PERIOD, s.code AS CODE, coalesce(z.DESCRIPTION, 'unknown') AS REASON,
+    CASE WHEN regexp_full_match(trim(s.ZERO_BALANCE_EFFECTIVE_DATE), '[1-9][0-9]{3}(0[1-9]|1[0-2])') THEN make_date(CAST(substr(trim(s.ZERO_BALANCE_EFFECTIVE_DATE), 1, 4) AS INTEGER), CAST(substr(trim(s.ZERO_BALANCE_EFFECTIVE_DATE), 5, 2) AS INTEGER), 1) END AS EXIT_MONTH
+FROM s LEFT JOIN zero_balance_codes z ON z.ZERO_BALANCE_CODE = s.code

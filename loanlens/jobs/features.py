@@ -127,6 +127,11 @@ def vintage_default_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.vintage_default_curves(_featured(spark, tables_dir, through=None))
 
 
+def balance_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's change in outstanding balance: new loans, amortisation, exits, missing reports."""
+    return reports.balance_rollforward(_featured(spark, tables_dir, "ZERO_BALANCE_CODE"))
+
+
 def roll_rate_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-to-month transitions between delinquency buckets."""
     return reports.roll_rate_matrix(_featured(spark, tables_dir))
@@ -197,13 +202,8 @@ def check_panel_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col(win.M) - F.lag(F.col(win.M)).over(w)).alias("_step"),
         F.min(F.when(F.col("ZERO_BALANCE_CODE").isNotNull(), F.col(win.M))).over(win.whole_history()).alias("_exit_m"),
     )
-    gaps = marked.where(F.col("_step") > 1).select(
-        KEY,
-        F.lit("GAP").alias("PROBLEM"),
-        month_from_index(F.col(win.M) - F.col("_step") + 1).alias("MONTH"),
-        (F.col("_step") - 1).cast("int").alias("MONTHS"),
-    )
-    after = marked.where(F.col(win.M) > F.col("_exit_m")).select(
-        KEY, F.lit("AFTER_EXIT").alias("PROBLEM"), month_from_index(F.col(win.M)).alias("MONTH"), F.lit(1).alias("MONTHS")
-    )
-    return gaps.unionByName(after)
+    month, step = F.col(win.M), F.col("_step")
+    gap = F.struct(F.lit("GAP").alias("PROBLEM"), month_from_index(month - step + 1).alias("MONTH"), (step - 1).cast("int").alias("MONTHS"))
+    after = F.struct(F.lit("AFTER_EXIT").alias("PROBLEM"), month_from_index(month).alias("MONTH"), F.lit(1).alias("MONTHS"))
+    problems = F.array_compact(F.array(F.when(step > 1, gap), F.when(month > F.col("_exit_m"), after)))
+    return marked.select(KEY, F.explode(problems).alias("p")).select(KEY, "p.*")

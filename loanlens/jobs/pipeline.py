@@ -8,6 +8,8 @@ costs the stage it was running.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from loanlens.catalog import (
     PERIOD,
     VINTAGE,
 )
-from loanlens.functions.codes import exit_code, exit_reason
+from loanlens.functions.codes import exit_text
 from loanlens.functions.months import parse_month
 from loanlens.jobs import tables
 from loanlens.operators.dedupe import one_row_per_loan
@@ -28,7 +30,7 @@ from loanlens.plans import origination as loan_plan
 from loanlens.plans import performance as panel_plan
 from loanlens.plans.upsert import PanelStore, load_in_batches
 from loanlens.session import output_path
-from loanlens.sources.files import read_parquet, write_parquet, write_stage_csv
+from loanlens.sources.files import write_parquet, write_stage_csv
 from loanlens.sources.quarantine import origination_rules, performance_rules, split_valid
 from loanlens.sources.typed import load_origination as typed_loans
 from loanlens.sources.typed import load_performance as typed_panel
@@ -37,15 +39,27 @@ _PERIOD_TEXT = "_PERIOD_TEXT"
 
 
 def _checked_write(df: DataFrame, path: str, partition_by=(), sort_within=()) -> DataFrame:
-    """Write Parquet, read it back and verify row count and schema."""
-    expected_rows = df.count()
+    """Write Parquet, read it back and verify row count, columns and types.
+
+    The files' own schema is compared; partition columns live in folder names.
+    """
     back = write_parquet(df, path, partition_by, sort_within)
-    got_rows = back.count()
-    if got_rows != expected_rows or back.schema.simpleString() != df.schema.simpleString():
-        raise RuntimeError(f"read-back of {path} differs: {got_rows} rows, expected {expected_rows}")
+    check_stored(df, path, partition_by)
     return back
 
 
+def check_stored(df: DataFrame, path: str, partition_by=()) -> None:
+    """Stop if the Parquet table at ``path`` differs from ``df`` in rows, columns or types."""
+    stored = df.sparkSession.read.parquet(path)
+    expected = {c: t for c, t in df.dtypes if c not in partition_by}
+    found = {c: t for c, t in stored.dtypes if c not in partition_by}
+    if found != expected or set(stored.columns) != set(df.columns):
+        raise RuntimeError(f"{path} has other columns or types than written: {sorted(found.items() ^ expected.items())}")
+    rows, wanted = stored.count(), df.count()
+    if rows != wanted:
+        raise RuntimeError(f"{path} has {rows} rows, expected {wanted}")
+
+
 def load_origination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed loan records written as Parquet partitioned by vintage, read back and checked."""
     typed = typed_loans(tables.origination(spark, tables_dir))
@@ -82,96 +96,108 @@ class StageTables:
         self.spark = spark
         self.tables_dir = tables_dir
         self.root = output_path(spark, "stages")
-        self._clean_loans = None
-        self._performance = None
-        self._final = None
 
+    @cached_property
     def clean_loans(self) -> DataFrame:
         """Stage one (v01) as a Parquet stage with its lineage columns."""
-        if self._clean_loans is None:
-            clean = loan_plan.clean_origination(tables.origination(self.spark, self.tables_dir))
-            self._clean_loans = write_parquet(clean, f"{self.root}/loans_v01")
-        return self._clean_loans
-
-    def performance(self) -> panel_plan.CleanPerformance:
-        """Stage two: clean panel (partitioned by vintage) and repaired loan table
-        (v02) as Parquet stage files, plus the removed keys."""
-        if self._performance is None:
-            clean_loans = self.clean_loans()
-            delivered = tables.performance(self.spark, self.tables_dir).withColumn(_PERIOD_TEXT, F.col(PERIOD))
-            repaired = panel_plan.repair_panel(delivered, clean_loans)
-            # The removed keys need only the key, balance, estimated LTV and three
-            # loan fields, so this pass scans a few columns; the repaired panel is
-            # then written once, already without the removed loans.
-            removed = write_parquet(panel_plan.unrepairable_loans(repaired, clean_loans), f"{self.root}/removed_keys")
-            panel = panel_plan.exclude_loans(repaired, removed).select(*CLEAN_PANEL_COLUMNS)
-            loans = panel_plan.exclude_loans(clean_loans, removed)
-            panel = write_parquet(panel, f"{self.root}/panel_clean", partition_by=(VINTAGE,))
-            loans = write_parquet(loans, f"{self.root}/loans_v02")
-            self._performance = panel_plan.CleanPerformance(panel=panel, loans=loans, removed=removed, repaired=repaired)
-        return self._performance
-
+        clean = loan_plan.clean_origination(tables.origination(self.spark, self.tables_dir))
+        return write_parquet(clean, f"{self.root}/loans_v01")
+
+    @cached_property
+    def repairs(self) -> DataFrame:
+        """Per panel loan: what the repairs need, and whether they suffice."""
+        panel = panel_plan.normalize_panel(tables.performance(self.spark, self.tables_dir))
+        return write_parquet(panel_plan.loan_repairs(panel, self.clean_loans), f"{self.root}/loan_repairs")
+
+    @cached_property
+    def removed(self) -> DataFrame:
+        """Loans that leave both tables."""
+        return write_parquet(panel_plan.unrepairable_loans(self.repairs), f"{self.root}/removed_keys")
+
+    @cached_property
+    def removal_report(self) -> DataFrame:
+        """Figures on the removals."""
+        return write_parquet(panel_plan.removal_report(self.repairs, self.clean_loans), f"{self.root}/removal_report")
+
+    def repaired(self) -> DataFrame:
+        """Every panel row after repair, with its month also as delivered."""
+        delivered = tables.performance(self.spark, self.tables_dir).withColumn(_PERIOD_TEXT, F.col(PERIOD))
+        return panel_plan.repair_panel(panel_plan.normalize_panel(delivered), self.repairs)
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        """Stage two: the clean panel without removed loans, partitioned by vintage."""
+        panel = panel_plan.repaired_loans_only(self.repaired()).select(*CLEAN_PANEL_COLUMNS)
+        return write_parquet(panel, f"{self.root}/panel_clean", partition_by=(VINTAGE,))
+
+    @cached_property
+    def loans(self) -> DataFrame:
+        """Stage two: the loan table (v02) without removed loans."""
+        return write_parquet(panel_plan.exclude_loans(self.clean_loans, self.removed), f"{self.root}/loans_v02")
+
+    def write_repaired_tables(self) -> None:
+        """Write the panel and loan table without removed loans, and the removal figures."""
+        for stage in ("panel", "loans", "removed", "removal_report"):
+            getattr(self, stage)
+
+    @cached_property
     def final_loans(self) -> DataFrame:
-        """Stage three (v03): final loan table as CSV and Parquet."""
-        if self._final is None:
-            final = loan_plan.finalize_origination(self.performance().loans)
-            stored = write_parquet(final, f"{self.root}/loans_v03")
-            write_stage_csv(stored.select(*CLEAN_LOAN_COLUMNS), f"{self.root}/loans_v03_csv")
-            self._final = stored
-        return self._final
+        """Stage three (v03): final loan table as CSV and as checked Parquet."""
+        final = _checked_write(loan_plan.finalize_origination(self.loans), f"{self.root}/loans_v03")
+        write_stage_csv(final.select(*CLEAN_LOAN_COLUMNS), f"{self.root}/loans_v03_csv")
+        return final
 
 
 def clean_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean, repaired panel without unrepairable loans (stage files written)."""
-    return StageTables(spark, tables_dir).performance().panel
-
-
-def _repaired(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean_loans = loan_plan.clean_origination(tables.origination(spark, tables_dir))
-    delivered = tables.performance(spark, tables_dir).withColumn(_PERIOD_TEXT, F.col(PERIOD))
-    return panel_plan.repair_panel(delivered, clean_loans), clean_loans
+    """Clean, repaired panel without unrepairable loans. The repaired loan table, the
+    removed keys and the removal figures are written beside it."""
+    stages = StageTables(spark, tables_dir)
+    stages.write_repaired_tables()
+    return stages.panel
 
 
 def impute_remaining_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remaining months filled as term minus age; ``IMPUTED`` marks filled rows."""
-    repaired, _ = _repaired(spark, tables_dir)
+    repaired = StageTables(spark, tables_dir).repaired()
     return repaired.select(KEY, F.col(_PERIOD_TEXT).alias(PERIOD), "REMAINING_MONTHS_TO_LEGAL_MATURITY", "IMPUTED")
 
 
 def impute_estimated_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated LTV filled from current balance and implied property value."""
-    repaired, _ = _repaired(spark, tables_dir)
+    repaired = StageTables(spark, tables_dir).repaired()
     return repaired.select(KEY, F.col(_PERIOD_TEXT).alias(PERIOD), "PROPERTY_VALUE", "ESTIMATED_LTV")
 
 
 def drop_unrepairable_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans removed because a month still lacks an estimated LTV after repair;
     they are absent from the written panel and loan stage tables."""
-    return StageTables(spark, tables_dir).performance().removed
+    stages = StageTables(spark, tables_dir)
+    stages.write_repaired_tables()
+    return stages.removed
 
 
 def removal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of what the removal of unrepairable loans takes away."""
-    repaired, clean_loans = _repaired(spark, tables_dir)
-    removed = panel_plan.unrepairable_loans(repaired, clean_loans)
-    return panel_plan.removal_report(repaired, removed, clean_loans)
+    return StageTables(spark, tables_dir).removal_report
 
 
 def orphan_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panel loans lacking an estimated LTV before and after repair, and how many
     of them have a loan record."""
-    repaired, _ = _repaired(spark, tables_dir)
-    delivered = tables.performance(spark, tables_dir)
-    loan_keys = tables.origination(spark, tables_dir).select(KEY).distinct().withColumn("_known", F.lit(1))
-    before = delivered.where(F.col("ESTIMATED_LTV").isNull() | (F.col("ESTIMATED_LTV") == 999)).select(
-        F.lit("before_repair").alias("STAGE"), KEY
+    repairs = StageTables(spark, tables_dir).repairs
+    stage = F.explode(
+        F.array(
+            F.struct(F.lit("before_repair").alias("STAGE"), F.col("MISSING_ROWS").alias("n")),
+            F.struct(F.lit("after_repair").alias("STAGE"), F.col("NULL_ROWS").alias("n")),
+        )
     )
-    after = repaired.where(F.col("ESTIMATED_LTV").isNull()).select(F.lit("after_repair").alias("STAGE"), KEY)
-    keys = before.unionByName(after).distinct()
-    counted = keys.join(loan_keys, KEY, "left").groupBy("STAGE").agg(
-        F.count(F.lit(1)).alias("LOANS"), F.count(F.col("_known")).alias("IN_LOANS")
+    counted = (
+        repairs.select("IN_LOANS", stage.alias("s"))
+        .where("s.n > 0")
+        .groupBy("s.STAGE")
+        .agg(F.count(F.lit(1)).alias("LOANS"), F.count_if("IN_LOANS").alias("IN_LOANS"))
     )
-    stages = keys.sparkSession.createDataFrame([("before_repair",), ("after_repair",)], "STAGE string")
+    stages = spark.createDataFrame([("before_repair",), ("after_repair",)], "STAGE string")
     return stages.join(counted, "STAGE", "left").select(
         "STAGE",
         F.coalesce(F.col("LOANS"), F.lit(0)).cast("bigint").alias("LOANS"),
@@ -182,20 +208,21 @@ def orphan_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def finalize_origination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final loan table (rural MSA, imputed insurance), written as CSV and Parquet."""
-    return StageTables(spark, tables_dir).final_loans().select(*CLEAN_LOAN_COLUMNS)
+    return StageTables(spark, tables_dir).final_loans.select(*CLEAN_LOAN_COLUMNS)
 
 
 def origination_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per loan with application-time features, written as Parquet."""
-    final = StageTables(spark, tables_dir).final_loans()
+    final = StageTables(spark, tables_dir).final_loans
     return write_parquet(loan_plan.origination_dataset(final), output_path(spark, "origination_dataset"))
 
 
 def join_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean panel rows with each loan's final static features attached."""
     stages = StageTables(spark, tables_dir)
-    panel = stages.performance().panel
-    loans = one_row_per_loan(stages.final_loans()).select(*CLEAN_LOAN_COLUMNS)
+    panel = stages.panel
+    # Written first: Spark splits a large loan's partition only in a join of stored tables.
+    loans = write_parquet(one_row_per_loan(stages.final_loans).select(*CLEAN_LOAN_COLUMNS), f"{stages.root}/loans_by_key")
     return panel.join(loans, KEY, "left").select(
         *CLEAN_PANEL_COLUMNS, *[c for c in CLEAN_LOAN_COLUMNS if c != KEY]
     )
@@ -206,8 +233,8 @@ def export_stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     each back and report rows, columns and whether the read-back matches."""
     stages = StageTables(spark, tables_dir)
     exports = {
-        "loans": (stages.final_loans().select(*CLEAN_LOAN_COLUMNS), ()),
-        "panel": (stages.performance().panel, (VINTAGE,)),
+        "loans": (stages.final_loans.select(*CLEAN_LOAN_COLUMNS), ()),
+        "panel": (stages.panel, (VINTAGE,)),
     }
     root = output_path(spark, "export")
     rows = []
@@ -229,22 +256,19 @@ def export_stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_exit_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reason each loan left the book, from its zero-balance code."""
-    panel = tables.performance(spark, tables_dir)
-    code = exit_code("ZERO_BALANCE_CODE")
-    return panel.where(code.isNotNull()).select(
+    """Reason each loan left the book: the description of its zero-balance code,
+    ``unknown`` for codes that the code table does not list."""
+    panel = tables.performance(spark, tables_dir).where(F.col("ZERO_BALANCE_CODE").isNotNull())
+    reasons = tables.exit_codes(spark, tables_dir).select(exit_text("ZERO_BALANCE_CODE").alias("CODE"), "DESCRIPTION")
+    return panel.withColumn("CODE", exit_text("ZERO_BALANCE_CODE")).join(reasons, "CODE", "left").select(
         KEY,
         F.col(PERIOD).cast("string"),
-        code.alias("CODE"),
-        exit_reason("ZERO_BALANCE_CODE").alias("REASON"),
+        "CODE",
+        F.coalesce("DESCRIPTION", F.lit("unknown")).alias("REASON"),
         parse_month("ZERO_BALANCE_EFFECTIVE_DATE").alias("EXIT_MONTH"),
     )
 
 
-def stage_reader(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return read_parquet(spark, path, schema)
-
-
 def incremental_panel_upsert(spark: SparkSession, tables_dir: str, unit: str = "year") -> DataFrame:
     """Merge performance deliveries batch by batch (delivery year by default) into
     a stored panel with one current row per loan and month text."""

@@ -43,7 +43,7 @@ def null_profile(df: DataFrame, table_name: str, cols: Sequence[str] | None = No
         "COLUMN_NAME",
         F.col("_rows").cast("bigint").alias("ROWS"),
         "NULLS",
-        (F.col("NULLS") / F.col("_rows")).alias("NULL_RATE"),
+        F.try_divide(F.col("NULLS"), F.col("_rows")).alias("NULL_RATE"),
     )
 
 

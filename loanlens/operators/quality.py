@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +17,13 @@ def check_keys(df: DataFrame, keys: Sequence[str], table_name: str, month: Colum
     """Keys held by more than one row, with the row count and the number of
     distinct full rows among them (identical repeats count once).
 
-    Two partial aggregations: rows are first counted per distinct full row, then
-    per key, so a very frequent key never gathers its rows in one task.
+    Keys are counted first, on narrow rows; only rows of repeated keys are then
+    compared in full. Both counts aggregate partially, so a very frequent key never
+    gathers its rows in one task.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = df.groupBy(*keys).count().where("count > 1").select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same_key = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    per_row = df.join(repeated, same_key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_row.groupBy(*keys).agg(F.sum("_n").alias("ROWS"), F.count(F.lit(1)).alias("DISTINCT_ROWS"))
     month_col = month if month is not None else F.lit(None).cast("string")
     return per_key.where(F.col("ROWS") > 1).select(
@@ -71,9 +76,8 @@ def incoherent_ltv(loans: DataFrame) -> DataFrame:
 def check_zero_balance(panel: DataFrame) -> DataFrame:
     """Rows where the exit code and the exit date disagree."""
     code = F.trim(F.col("ZERO_BALANCE_CODE"))
-    has_code = code.isNotNull() & (code != "") & (code != "00")
-    date = F.trim(F.col("ZERO_BALANCE_EFFECTIVE_DATE"))
-    has_date = date.isNotNull() & (date != "")
+    has_code = code.isNotNull() & (code != "00")
+    has_date = F.col("ZERO_BALANCE_EFFECTIVE_DATE").isNotNull()
     problem = F.when(has_code & ~has_date, "CODE_WITHOUT_DATE").when(~has_code & has_date, "DATE_WITHOUT_CODE")
     return panel.withColumn("PROBLEM", problem).where(F.col("PROBLEM").isNotNull()).select(
         KEY,

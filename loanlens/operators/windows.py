@@ -99,9 +99,10 @@ def assisted() -> Column:
 
 
 def default_label(horizon: int = 12) -> Column:
-    """1 if a default event occurs 1 to ``horizon`` calendar months ahead; else 0."""
-    ahead = loan_window().rangeBetween(1, horizon)
-    return F.coalesce(F.max(F.col(EVENT)).over(ahead), F.lit(0)).cast("int")
+    """1 if a default event occurs 1 to ``horizon`` calendar months ahead; else 0, also
+    for rows without a readable month."""
+    ahead = F.max(F.col(EVENT)).over(loan_window().rangeBetween(1, horizon))
+    return F.when(F.col(M).isNotNull() & (ahead == 1), 1).otherwise(0)
 
 
 def label_complete(label: Column, horizon: int = 12) -> Column:

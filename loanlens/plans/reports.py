@@ -1,6 +1,6 @@
 """Portfolio reports over the cut panel: default rates, vintage curves, roll
 rates, exits and the monthly book. All are aggregations with map-side partial
-aggregation; the only windows run over small aggregated tables.
+aggregation; windows run over one loan's months or over small aggregated tables.
 """
 
 from __future__ import annotations
@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.catalog import KEY, PERIOD, VINTAGE
-from loanlens.functions.codes import delinquency_bucket, exit_code
+from loanlens.catalog import DEFAULT_EXIT_CODES, KEY, PERIOD, PREPAID_EXIT_CODE, VINTAGE
+from loanlens.functions.codes import delinquency_bucket, exit_code, exit_text
+from loanlens.functions.months import month_from_index
 from loanlens.operators.windows import EVENT, LEVEL, M, loan_window
 
 
@@ -44,25 +45,30 @@ def default_rate_by_vintage(featured: DataFrame, latest_month: DataFrame, n: int
 def vintage_default_curves(featured: DataFrame) -> DataFrame:
     """Cumulative share of each vintage's loans defaulted by each loan age.
 
-    A loan's default age is its smallest age with a default event. New defaults
-    are counted per (vintage, age) and summed cumulatively over the (small) table
-    of ages present in the vintage.
+    A loan's default age is its smallest age with a default event, in whichever
+    vintage's file that row was delivered; it counts in every vintage that reports the
+    loan. New defaults are summed cumulatively over the (small) table of ages per
+    vintage; ages at which a vintage has no row of its own count but are not listed.
     """
-    per_loan = featured.groupBy(VINTAGE, KEY).agg(
-        F.min(F.when((F.col(EVENT) == 1) & F.col("LOAN_AGE").isNotNull(), F.col("LOAN_AGE"))).alias("_default_age")
+    age = F.col("LOAN_AGE")
+    per_loan = featured.groupBy(KEY).agg(
+        F.min(F.when(F.col(EVENT) == 1, age)).alias("_age"),
+        F.collect_set(F.struct(VINTAGE)).alias("_vintages"),  # a loan is in few files
     )
-    loans = per_loan.groupBy(VINTAGE).agg(F.count(F.lit(1)).alias("LOANS"))
-    new_defaults = (
-        per_loan.where(F.col("_default_age").isNotNull())
-        .groupBy(VINTAGE, F.col("_default_age").alias("AGE"))
-        .agg(F.count(F.lit(1)).alias("_new"))
+    members = per_loan.select(F.explode("_vintages").alias("_v"), "_age").select(f"_v.{VINTAGE}", "_age")
+    counted = members.groupBy(VINTAGE, F.col("_age").alias("AGE")).agg(F.count(F.lit(1)).alias("_loans"))
+    ages = featured.where(age.isNotNull()).select(VINTAGE, age.alias("AGE"), F.lit(0).cast("bigint").alias("_loans")).distinct()
+    both = (
+        counted.withColumn("_listed", F.lit(False))
+        .unionByName(ages.withColumn("_listed", F.lit(True)))
+        .groupBy(VINTAGE, "AGE")
+        .agg(F.sum("_loans").alias("_loans"), F.max("_listed").alias("_listed"))
     )
-    ages = featured.where(F.col("LOAN_AGE").isNotNull()).select(VINTAGE, F.col("LOAN_AGE").alias("AGE")).distinct()
-    cum = Window.partitionBy(VINTAGE).orderBy("AGE").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = Window.partitionBy(VINTAGE).orderBy(F.asc_nulls_last("AGE")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     curve = (
-        ages.join(new_defaults, [VINTAGE, "AGE"], "left")
-        .withColumn("DEFAULTED", F.sum(F.coalesce(F.col("_new"), F.lit(0))).over(cum))
-        .join(loans, VINTAGE, "left")
+        both.withColumn("DEFAULTED", F.sum("_loans").over(upto))
+        .withColumn("LOANS", F.sum("_loans").over(Window.partitionBy(VINTAGE)))
+        .where("_listed")
     )
     return curve.select(
         VINTAGE,
@@ -126,6 +132,45 @@ def portfolio_monthly_summary(featured: DataFrame) -> DataFrame:
     )
 
 
+def balance_rollforward(featured: DataFrame) -> DataFrame:
+    """Each reported month's change in total balance, by cause.
+
+    ``CLOSING = OPENING + ENTERED - AMORTISED - PREPAID - DEFAULTED - OTHER_EXITS - MISSING``.
+    One window per loan compares neighbouring months; a loan that stops reporting
+    counts as missing in the month after its last row.
+    """
+    w = loan_window()
+    balance = F.coalesce("CURRENT_ACTUAL_UPB", F.lit(0.0))
+    rows = featured.where(F.col(M).isNotNull()).select(
+        M, balance.alias("_now"), exit_text("ZERO_BALANCE_CODE").alias("_code"),
+        (F.lag(M).over(w) == F.col(M) - 1).alias("_stays"), F.lag(balance).over(w).alias("_before"),
+        (F.lead(M).over(w) == F.col(M) + 1).alias("_goes_on"),
+    )
+    stays, paid, code = F.coalesce("_stays", F.lit(False)), F.col("_before") - F.col("_now"), F.col("_code")
+    causes = {
+        "ENTERED": F.when(~stays, F.col("_now")),
+        "AMORTISED": F.when(stays & code.isNull(), paid),
+        "PREPAID": F.when(stays & (code == PREPAID_EXIT_CODE), paid),
+        "DEFAULTED": F.when(stays & code.isin(*DEFAULT_EXIT_CODES), paid),
+        "OTHER_EXITS": F.when(stays & ~code.isin(PREPAID_EXIT_CODE, *DEFAULT_EXIT_CODES), paid),
+    }
+    zero = F.lit(0.0)
+    here = F.struct(F.col(M).alias(M), F.col("_now").alias("CLOSING"), *[F.coalesce(v, zero).alias(k) for k, v in causes.items()], zero.alias("MISSING"), F.lit(True).alias("_reported"))
+    gone = F.struct((F.col(M) + 1).alias(M), zero.alias("CLOSING"), *[zero.alias(k) for k in causes], F.col("_now").alias("MISSING"), F.lit(False).alias("_reported"))
+    parts = F.array_compact(F.array(here, F.when(~F.coalesce("_goes_on", F.lit(False)), gone)))
+    months = (
+        rows.select(F.explode(parts).alias("p")).select("p.*").groupBy(M)
+        .agg(*[F.sum(c).alias(c) for c in ("CLOSING", *causes, "MISSING")], F.max("_reported").alias("_reported"))
+        .where("_reported")
+    )
+    calendar = Window.orderBy(M)  # one row per month
+    opening = F.when(F.lag(M).over(calendar) == F.col(M) - 1, F.lag("CLOSING").over(calendar)).otherwise(0.0)
+    return months.withColumn("OPENING", opening).select(
+        month_from_index(M).alias(PERIOD), "OPENING", *causes, "MISSING", "CLOSING",
+        F.try_divide("PREPAID", "OPENING").alias("PREPAYMENT_RATE"),
+    )
+
+
 def missing_score_by_segment(imputed: DataFrame) -> DataFrame:
     """Per vintage and property type: loans, loans that lacked a score, and the
     mean score after imputation."""

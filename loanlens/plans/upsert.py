@@ -8,11 +8,12 @@ is associative, commutative and idempotent, so the stored table does not depend
 on how deliveries are split into batches or in which order they arrive, and
 replaying a batch after a failure changes nothing.
 
-Layout: Parquet partitioned by the delivered month text. A merge rewrites only
-the month partitions its batch touches (dynamic partition overwrite); the touched
-partitions are selected with a semi-join, which Spark prunes at run time, so no
-key or month list passes through the driver. Each applied batch leaves a marker
-file; a restarted load skips batches that already have one.
+Layout: ``data/VERSION=<id>/MONTHLY_REPORTING_PERIOD=<month>``. A merge writes the
+months that its batch touches to a new version and then adds one small record to the
+log, naming the version, its months and the batch. A month is read from the last
+version logged for it. A merge that stops before its record changes nothing, so a
+restarted load repeats that batch from intact rows and skips those with a record.
+Nothing is deleted; superseded versions can be removed while no load is running.
 """
 
 from __future__ import annotations
@@ -28,8 +29,7 @@ from pyspark.sql import types as T
 from loanlens.catalog import DELIVERED_AT, KEY, PERIOD
 from loanlens.operators.dedupe import latest_per_key
 
-_BATCHES = "_batches"
-_DATA = "data"
+LOG_SCHEMA = "SEQ long, VERSION string, MONTHS array<string>, BATCH_ID string"
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
@@ -46,48 +46,56 @@ class PanelStore:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/{_DATA}"
+    def log(self) -> DataFrame:
+        """One record per merge (empty before the first)."""
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/log")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def read(self) -> DataFrame:
         """The stored rows (empty before the first merge), columns in table order."""
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.data_path).select(*self.schema.names)
-        except AnalysisException:
+        latest = self.log().select("SEQ", "VERSION", F.explode("MONTHS").alias("m")).groupBy("m").agg(F.max_by("VERSION", "SEQ").alias("v"))
+        # One folder per month: the list is as long as the calendar.
+        folders = [f"{r.v}/{r.m}" for r in latest.collect()]
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("VERSION", T.StringType())]))
+        rows = stored.parquet(f"{self.root}/data").where(F.concat_ws("/", "VERSION", PERIOD).isin(folders))
+        return rows.select(*self.schema.names)
 
-    def applied_batches(self) -> set[str]:
-        """Ids of the batches already merged (one small marker per batch; the
-        list is as long as the number of batches, not the data)."""
-        try:
-            markers = self.spark.read.schema("BATCH_ID string").json(f"{self.root}/{_BATCHES}")
-        except AnalysisException:
-            return set()
-        return {r.BATCH_ID for r in markers.collect()}
-
-    def merge(self, batch: DataFrame, batch_id: str | None = None, check_applied: bool = True) -> None:
-        """Merge one batch of delivered rows; a batch with a marker is skipped."""
-        if batch_id is not None and check_applied and batch_id in self.applied_batches():
+    def is_applied(self, batch_id: str) -> bool:
+        return not self.log().where(F.col("BATCH_ID") == batch_id).isEmpty()
+
+    def merge(self, batch: DataFrame, batch_id: str | None = None) -> None:
+        """Merge one batch of delivered rows; a batch that the log names is skipped."""
+        if batch_id is not None and self.is_applied(batch_id):
             return
-        batch = batch.select(*self.schema.names)
-        touched = batch.select(PERIOD).distinct()
-        current = self.read().join(touched, PERIOD, "left_semi")
-        # Tasks read the old month files before the job commits the new ones.
+        version = uuid.uuid4().hex
+        months = self.write_version(batch.select(*self.schema.names), version)
+        self.commit(version, months, batch_id)
+
+    def write_version(self, batch: DataFrame, version: str) -> list[str]:
+        """Write the months that the batch touches, merged with their stored rows."""
+        months = [r[0] for r in batch.select(PERIOD).distinct().collect()]
+        current = self.read().where(F.col(PERIOD).isin(months))
         # Rebalanced on the month: each task writes one or two month folders, and
         # adaptive execution splits a very large month into several tasks.
         merged = latest_rows(current.unionByName(batch)).hint("rebalance", PERIOD)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(
-            self.data_path
-        )
-        if batch_id is not None:
-            self.mark_applied(batch_id)
+        merged.write.partitionBy(PERIOD).parquet(f"{self.root}/data/VERSION={version}")
+        return months
+
+    def commit(self, version: str, months: list[str], batch_id: str | None) -> None:
+        """Make a written version current and record its batch, in one record."""
+        last = self.log().agg(F.max("SEQ")).first()[0] or 0
+        record = self.spark.createDataFrame([(last + 1, version, months, batch_id)], LOG_SCHEMA)
+        record.coalesce(1).write.mode("append").json(f"{self.root}/log")
 
     def mark_applied(self, batch_id: str) -> None:
-        """Record that a batch has been merged (written after the merge commits)."""
-        marker = self.spark.createDataFrame([(batch_id,)], "BATCH_ID string")
-        name = uuid.uuid5(uuid.NAMESPACE_URL, batch_id).hex
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/{_BATCHES}/batch={name}")
+        """Record a batch whose rows were merged before, without a new version."""
+        self.commit("", [], batch_id)
 
 
 def delivery_batches(deliveries: DataFrame, unit: str = "year") -> list[str]:
@@ -101,15 +109,15 @@ def delivery_batches(deliveries: DataFrame, unit: str = "year") -> list[str]:
 
 
 def batch_rows(deliveries: DataFrame, batch_id: str, unit: str = "year") -> DataFrame:
-    fmt = "yyyy" if unit == "year" else "yyyy-MM"
-    return deliveries.where(F.date_format(DELIVERED_AT, fmt) == batch_id)
+    """Rows delivered in the batch's year or month: a range of delivery times, which
+    the Parquet scan uses to skip what lies outside."""
+    start = F.to_timestamp(F.lit(batch_id if unit == "month" else f"{batch_id}-01"), "yyyy-MM")
+    end = start + F.expr(f"INTERVAL 1 {unit}")
+    return deliveries.where((F.col(DELIVERED_AT) >= start) & (F.col(DELIVERED_AT) < end))
 
 
 def load_in_batches(store: PanelStore, deliveries: DataFrame, unit: str = "year", batch_ids: Sequence[str] | None = None) -> PanelStore:
     """Merge ``deliveries`` batch by batch in delivery order, skipping applied batches."""
-    ids = list(batch_ids) if batch_ids is not None else delivery_batches(deliveries, unit)
-    done = store.applied_batches()
-    for batch_id in ids:
-        if batch_id not in done:
-            store.merge(batch_rows(deliveries, batch_id, unit), batch_id, check_applied=False)
+    for batch_id in batch_ids if batch_ids is not None else delivery_batches(deliveries, unit):
+        store.merge(batch_rows(deliveries, batch_id, unit), batch_id)
     return store

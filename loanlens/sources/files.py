@@ -24,6 +24,9 @@ from loanlens.catalog import (
 from loanlens.session import table_path
 
 
+CSV_ROWS_PER_FILE = 500_000
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one delivered Parquet table, ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
@@ -66,11 +69,14 @@ def write_pipe_files(df: DataFrame, path: str, columns: Sequence[str]) -> None:
 
 
 def write_stage_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write a comma CSV stage file with a header and no row index; read it back
-    with the written schema so codes keep their leading zeros and nulls stay null."""
+    """Write a comma CSV stage with a header and no row index; read it back with the
+    written schema so codes keep their leading zeros and nulls stay null.
+
+    Text may hold line breaks, so a file is read by one task; files stay small."""
     schema = df.schema
     (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
         .option("header", "true")
         .option("escape", '"')
         .option("emptyValue", '""')
@@ -88,7 +94,7 @@ def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     A leading row-index column (``Unnamed: 0`` or an empty name) written by other
     tools is dropped.
     """
-    header = spark.read.option("header", "true").csv(path).columns
+    header = spark.read.option("header", "true").option("multiLine", "true").csv(path).columns
     index_cols = [c for c in header if c in ("", "_c0", "Unnamed: 0")]
     fields = [T.StructField(c, T.StringType(), True) for c in index_cols] + list(schema.fields)
     # An unquoted empty field is null; a quoted "" is the empty string. The
@@ -103,6 +109,7 @@ def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "false" if not index_cols else "true")
+        .option("multiLine", "true")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )

@@ -63,11 +63,11 @@ class PanelIngest:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         batch_id = f"{self.name}-{epoch_id}"
-        if batch_id in self.store.applied_batches():
+        if self.store.is_applied(batch_id):
             return
         touched = batch.select(PERIOD).distinct()
         if self.counts_path is None:
-            self.store.merge(batch, batch_id, check_applied=False)
+            self.store.merge(batch, batch_id)
             return
         self.store.merge(batch)
         current = self.store.read().join(touched, PERIOD, "left_semi")

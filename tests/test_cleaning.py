@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import loans, panel
 from loanlens.functions.amortization import scheduled_upb
@@ -110,14 +113,45 @@ def test_panel_repair_and_removal_cascade(spark):
         {"LOAN_SEQUENCE_NUMBER": "ORPHAN", "MONTHLY_REPORTING_PERIOD": "202001", "CURRENT_ACTUAL_UPB": 1.0,
          "LOAN_AGE": 1, "ESTIMATED_LTV": 40.0},
     ])
-    result = panel_plan.clean_performance(panel_rows, clean_loans)
-    repaired = sorted(panel_plan.repair_panel(panel_rows, clean_loans).where("LOAN_SEQUENCE_NUMBER = 'GOOD'")
+    typed = panel_plan.normalize_panel(panel_rows)
+    repairs = panel_plan.loan_repairs(typed, clean_loans)
+    removed = panel_plan.unrepairable_loans(repairs)
+    everything = panel_plan.repair_panel(typed, repairs)
+    kept = panel_plan.repaired_loans_only(everything).collect()
+    repaired = sorted(everything.where("LOAN_SEQUENCE_NUMBER = 'GOOD'")
                       .select("MONTHLY_REPORTING_PERIOD", "REMAINING_MONTHS_TO_LEGAL_MATURITY", "ESTIMATED_LTV", "PROPERTY_VALUE").collect())
     assert [r.REMAINING_MONTHS_TO_LEGAL_MATURITY for r in repaired] == [348, -5]
     assert repaired[0].PROPERTY_VALUE == pytest.approx(250000.0)
     assert repaired[0].ESTIMATED_LTV == pytest.approx(60.0)
     assert repaired[1].ESTIMATED_LTV == 70.0
-    assert sorted(r.LOAN_SEQUENCE_NUMBER for r in result.removed.collect()) == ["BAD"]
-    assert sorted({r.LOAN_SEQUENCE_NUMBER for r in result.panel.collect()}) == ["GOOD", "ORPHAN"]
-    assert sorted(r.LOAN_SEQUENCE_NUMBER for r in result.loans.collect()) == ["GOOD", "GOOD"]
-    assert {r.ZERO_BALANCE_CODE for r in result.panel.collect()} == {"00"}
+    assert [tuple(r) for r in removed.collect()] == [("BAD", True, 2, 1)]
+    assert sorted({r.LOAN_SEQUENCE_NUMBER for r in kept}) == ["GOOD", "ORPHAN"]
+    assert [r.LOAN_SEQUENCE_NUMBER for r in panel_plan.exclude_loans(clean_loans, removed).collect()] == ["GOOD", "GOOD"]
+    assert {r.ZERO_BALANCE_CODE for r in kept} == {"00"}
+    assert tuple(panel_plan.removal_report(repairs, clean_loans).first()) == (1, 1, 2, 2, 1, 2)
+
+
+def test_a_large_loan_is_split_in_the_panel_join(spark):
+    panel_rows = spark.range(0, 400_000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, "HOT").otherwise(F.concat(F.lit("L"), F.col("id") % 500)).alias("LOAN_SEQUENCE_NUMBER"), "id"
+    )
+    repairs = panel_rows.select("LOAN_SEQUENCE_NUMBER").distinct().select(
+        "LOAN_SEQUENCE_NUMBER", *[F.lit(1).alias(c) for c in (*panel_plan.LOAN_LOOKUP_COLUMNS, "NULL_ROWS")]
+    )
+    path = tempfile.mkdtemp(prefix="run-") + "/repairs"
+    repairs.write.parquet(path)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k", "spark.sql.shuffle.partitions": "20",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = panel_plan.attach_loan_fields(panel_rows, spark.read.parquet(path))
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

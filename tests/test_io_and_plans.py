@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from helpers import LOAN_SCHEMA, loans, panel
 from loanlens.catalog import ORIGINATION_COLUMNS
 from loanlens.jobs import features, tables
@@ -83,6 +83,34 @@ def test_panel_store_ignores_batch_split_and_replays(spark):
     assert sorted(store.read().collect(), key=str) == expected
 
 
+def test_panel_store_survives_a_stop_at_any_point(spark):
+    deliveries = tables.performance(spark, data_dir("sf0.001"))
+    expected = sorted(latest_rows(deliveries).collect(), key=str)
+    years = [r.y for r in deliveries.select(F.date_format("DELIVERED_AT", "yyyy").alias("y")).distinct().orderBy("y").collect()]
+    root = _tmp()
+    store = load_in_batches(PanelStore(spark, root, deliveries.schema), deliveries, batch_ids=years[:3])
+    before = sorted(store.read().collect(), key=str)
+    # Stopped after the months were written and before they were made current.
+    store.write_version(batch_rows(deliveries, years[3]), "stopped")
+    assert sorted(store.read().collect(), key=str) == before
+    # Stopped while months were being written: some folders only.
+    some = batch_rows(deliveries, years[4]).where("MONTHLY_REPORTING_PERIOD LIKE '%1'")
+    store.write_version(some, "half")
+    again = load_in_batches(PanelStore(spark, root, deliveries.schema), deliveries)
+    assert sorted(again.read().collect(), key=str) == expected
+    assert again.log().count() == len(years)
+
+
+def test_one_batch_reads_a_range_of_delivery_times(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    deliveries = tables.performance(spark, data_dir("sf0.001"))
+    for unit, batch in (("year", "2019"), ("month", "2019-03")):
+        rows = batch_rows(deliveries, batch, unit)
+        assert "GreaterThanOrEqual(DELIVERED_AT" in _plan(rows) and "LessThan(DELIVERED_AT" in _plan(rows)
+        fmt = "yyyy" if unit == "year" else "yyyy-MM"
+        assert rows.count() == deliveries.where(F.date_format("DELIVERED_AT", fmt) == batch).count()
+
+
 def test_prefix_cut_equals_full_cut(spark):
     raw = tables.performance(spark, data_dir("odd"))
     cols = ["LOAN_SEQUENCE_NUMBER", "MONTHLY_REPORTING_PERIOD", "CURRENT_ACTUAL_UPB", "CURRENT_LOAN_DELINQUENCY_STATUS", "ZERO_BALANCE_CODE"]

@@ -9,7 +9,7 @@ import duckdb
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from loanlens.jobs import features, models, profiling
 
 
