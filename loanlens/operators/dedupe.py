@@ -26,8 +26,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     everything = [F.col(c) for c in df.columns]
     winner = df.groupBy(*keys).agg(F.max(F.struct(*ranked, *everything)).alias(_WINNER))
     # Key columns come from the grouping itself, so the result keeps the hash
-    # partitioning on the keys and a following join or window on them needs no
-    # further exchange.
+    # partitioning on the keys, which a following join on all of them can use.
     return winner.select(*[F.col(c) if c in keys else F.col(f"{_WINNER}.{c}").alias(c) for c in df.columns])
 
 

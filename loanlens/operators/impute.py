@@ -3,7 +3,7 @@
 Fitted values (medians, modes, counts) are aggregated with map-side partial
 aggregation and attached by a join on the (small) result. Spark broadcasts that
 result when its measured size is under the broadcast threshold and falls back to
-a shuffle join otherwise; one-row results are broadcast explicitly. Every
+a shuffle join otherwise; one-row results are scalar subqueries. Every
 imputer takes an optional ``fit_on`` frame so values can be fitted on training
 rows only and applied to all rows. Observed values are never changed.
 """

@@ -223,7 +223,3 @@ def as_of_snapshot(
     )
     latest = featured.where((F.col(M) == F.col("_last_m")) & (F.col("_history") >= min_history))
     return latest.select(KEY, PERIOD, *SNAPSHOT_COLUMNS)
-
-
-def drop_helpers(df: DataFrame) -> DataFrame:
-    return df.drop(M, EVENT)

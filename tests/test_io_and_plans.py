@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from comparing import data_dir
 from helpers import LOAN_SCHEMA, loans, panel
-from loanlens.catalog import ORIGINATION_COLUMNS
+from loanlens.catalog import ORIGINATION_COLUMNS, PERFORMANCE_COLUMNS
 from loanlens.jobs import features, tables
 from loanlens.plans import behavioral as beh
 from loanlens.plans.upsert import PanelStore, batch_rows, latest_rows, load_in_batches
-from loanlens.sources.files import read_origination_files, read_stage_csv, write_pipe_files, write_stage_csv
+from loanlens.sources.files import read_origination_files, read_performance_files, read_stage_csv, write_pipe_files, write_stage_csv
 from loanlens.sources.quarantine import origination_rules, split_valid
-from loanlens.sources.typed import load_origination
+from loanlens.sources.typed import load_origination, load_performance
 
 
 def _tmp() -> str:
@@ -38,6 +38,18 @@ def test_pipe_files_load_with_types_and_leading_zeros(spark):
     assert b.CREDIT_SCORE == 9999 and b.MSA is None
 
 
+def test_pipe_files_of_the_panel(spark):
+    src = panel(spark, [
+        {"LOAN_SEQUENCE_NUMBER": "F19Q100000001", "MONTHLY_REPORTING_PERIOD": "201905", "CURRENT_ACTUAL_UPB": 99.5, "ZERO_BALANCE_CODE": "01"},
+        {"LOAN_SEQUENCE_NUMBER": "F19Q100000001", "MONTHLY_REPORTING_PERIOD": "201906", "NET_SALE_PROCEEDS": "U"},
+    ])
+    path = os.path.join(_tmp(), "historical_data_time_2019Q1.txt")
+    write_pipe_files(src, path, PERFORMANCE_COLUMNS)
+    rows = sorted(load_performance(read_performance_files(spark, path + "/*.csv")).collect(), key=lambda r: r.MONTHLY_REPORTING_PERIOD)
+    assert [r.MONTHLY_REPORTING_PERIOD for r in rows] == [dt.date(2019, 5, 1), dt.date(2019, 6, 1)]
+    assert (rows[0].CURRENT_ACTUAL_UPB, rows[0].ZERO_BALANCE_CODE, rows[1].CURRENT_ACTUAL_UPB) == (99.5, "01", None)
+
+
 def test_stage_csv_round_trip_keeps_nulls_and_codes(spark):
     df = spark.createDataFrame(
         [("00120", None, 1.5, dt.date(2020, 1, 1)), ("", "x,y", None, None), (" lead", "trail ", 2.0, None)], "code string, t string, v double, d date"

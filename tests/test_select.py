@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from helpers import months, panel
 from loanlens.operators import select as sel
+from loanlens.operators.profile import null_profile
 from loanlens.plans.behavioral import feature_panel
+from loanlens.plans.performance import exclude_loans, keep_loans
 
 
 def test_keep_columns_follows_frame_order_and_dedupes(spark):
@@ -58,3 +60,11 @@ def test_order_panel_sorts_within_ranges(spark):
     ordered = [(r.LOAN_SEQUENCE_NUMBER, r.MONTHLY_REPORTING_PERIOD) for r in rows]
     # Range partitions come back in order, each sorted, so the whole is sorted.
     assert ordered == sorted(ordered) and len(ordered) == 6
+
+
+def test_key_and_null_filters(spark):
+    df = spark.createDataFrame([("A", 1), ("A", None), ("B", 3)], "LOAN_SEQUENCE_NUMBER string, v int")
+    keys = spark.createDataFrame([("A",), ("A",), ("Z",)], "LOAN_SEQUENCE_NUMBER string")
+    assert keep_loans(df, keys).count() == 2 and exclude_loans(df, keys).count() == 1
+    assert [tuple(r) for r in sel.rows_missing(df, "v", ["LOAN_SEQUENCE_NUMBER"]).collect()] == [("A",)]
+    assert [r.COLUMN_NAME for r in sel.columns_with_nulls(null_profile(df, "t")).collect()] == ["v"]
