@@ -11,7 +11,11 @@ from loanlens.llm.tables import written
 
 def local_roots(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``nodes - 1`` and links ``a[i]``-``b[i]``: the smallest node reachable from each."""
-    root = np.arange(nodes)
+    return join_roots(np.arange(nodes), a, b)
+
+
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add links to components given by the smallest node reachable from each node."""
     while True:
         x, y = root[a], root[b]
         apart = x != y

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.components import connected_components, local_roots
+from loanlens.llm.components import connected_components, join_roots
 from loanlens.llm.tables import written
 
 LANES = np.uint64(0x0101010101010101)
@@ -67,9 +67,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(rows, "doc_id long, fingerprint long")
 
 
-def near_pairs(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs at most ``max_bits`` apart, by vantage-point splits."""
-    found = []
+def near_pairs(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs at most ``max_bits`` apart, block by block, by vantage-point splits."""
     todo = [(np.arange(len(prints)), None)]
     while todo:
         left, right = todo.pop()
@@ -104,11 +103,7 @@ def near_pairs(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarra
             for begin in range(start if right is None else 0, len(other), LEAF):
                 facing = other[begin : begin + LEAF]
                 a, b = np.nonzero(np.bitwise_count(prints[block][:, None] ^ prints[facing]) <= max_bits)
-                found.append((block[a], facing[b]))
-    if not found:
-        return np.array([], int), np.array([], int)
-    a, b = (np.concatenate(x) for x in zip(*found))
-    return a[a != b], b[a != b]
+                yield block[a], facing[b]
 
 
 def shard_links(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -133,11 +128,13 @@ def shard_links(prints: DataFrame, max_bits: int) -> DataFrame:
         order = np.lexsort((node, shard))
         node, prints, shard = node[order], prints[order], shard[order]
         cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
-        pairs = [(a + i, a + j) for a, b in zip(cuts, cuts[1:]) if b - a > 1 for i, j in [near_pairs(prints[a:b], max_bits)] if len(i)]
-        if pairs:
-            root = local_roots(len(node), *(np.concatenate(x) for x in zip(*pairs)))
-            linked = np.flatnonzero(root != np.arange(len(node)))
-            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])], ["a", "b"])
+        for a, b in zip(cuts, cuts[1:]):
+            root = np.arange(b - a)
+            for left, right in near_pairs(prints[a:b], max_bits) if b - a > 1 else ():
+                root = join_roots(root, left, right)
+            linked = np.flatnonzero(root != np.arange(b - a))
+            if len(linked):
+                yield pa.RecordBatch.from_arrays([pa.array(node[a:b][linked]), pa.array(node[a:b][root[linked]])], ["a", "b"])
 
     return (
         prints.select("node", "fingerprint", F.explode(F.array(*keys)).alias("key"))

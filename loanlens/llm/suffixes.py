@@ -13,7 +13,10 @@ consecutive windows with the same anchor form one segment.
 2. Where different segments share an anchor, their text is sorted in a suffix array
    (:func:`suffix_array`). Neighbours that share ``length`` bytes are equal windows, and
    all but the earliest are removed.
-3. Every document cuts out the marked ranges.
+3. An anchor inside a very common line may stand in a large share of all documents, each
+   time in another context. Windows around such an anchor are dealt by their own digest
+   instead, so that no task has to sort them all.
+4. Every document cuts out the marked ranges.
 
 Work moves between the steps as packed arrays, a few rows per task and bucket, and the
 text itself is shuffled once, by document.
@@ -32,9 +35,10 @@ from pyspark.sql import functions as F
 GRAM = 32
 COUNTS = ("n_bytes", "n_removed", "n_spans")
 CLOSE = b"\xff"  # occurs in no UTF-8 text
-# Both carry ``home``, the bucket that holds the document's text. A segment's ``end`` is the
+# All carry ``home``, the bucket that holds the document's text. A segment's ``end`` is the
 # start of its last window, a range's ``end`` the byte after its last.
 SEGMENT = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("end", "<i4"), ("home", "<i4")])
+WINDOW = np.dtype([("digest", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("home", "<i4")])
 RANGE = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4"), ("home", "<i4")])
 PACKED = "bucket int, kind string, items binary, bytes binary"
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -191,8 +195,19 @@ def earliest_only(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return items, first
 
 
-def anchor_bucket(items: np.ndarray, buckets: int) -> np.ndarray:
-    return (items["anchor"] % np.uint64(buckets)).astype(np.int64)
+def bucket_by(key: str, items: np.ndarray, buckets: int) -> np.ndarray:
+    return (items[key] % np.uint64(buckets)).astype(np.int64)
+
+
+def repeated_digests(windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest window of every digest, and the ranges covered by the others."""
+    windows = windows[np.lexsort((windows["start"], windows["doc"], windows["digest"]))]
+    first = np.append(True, windows["digest"][1:] != windows["digest"][:-1])[: len(windows)]
+    again = np.zeros(len(windows) - first.sum(), RANGE)
+    for name in ("doc", "start", "home"):
+        again[name] = windows[name][~first]
+    again["end"] = again["start"] + length
+    return windows[first], joined_ranges(again)
 
 
 def by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -235,14 +250,17 @@ def texts_of(table: pa.Table) -> dict[int, tuple[bytes, int]]:
     return {doc: (text, row) for doc, text, row in rows}
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False, buckets: int | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 100, as_text: bool = False, buckets: int | None = None, crowd: int = 10_000
+) -> DataFrame:
     """Replace ``text`` by ``kept``, the remaining bytes, and add ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     ``n_spans`` counts the maximal removed runs. With ``as_text``, ``kept`` is a string, and
     a character that a range cuts in half goes with it. A null text counts as empty. Rows
     that repeat a ``doc_id`` count as one document, the one whose text sorts first. Added
     columns replace columns with the same names. ``length`` is at least 40. ``buckets`` (default: one for each shuffle partition) sets how finely
-    texts and segments are dealt; a bucket must fit in a task's memory.
+    texts and segments are dealt; a bucket must fit in a task's memory. Anchors with more
+    than ``crowd`` different segments are compared by digests of their windows.
     """
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -259,7 +277,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False, bu
             found.append(item)
         items, earliest = earliest_only(np.concatenate(found))
         again = window_ranges(items[~earliest], length)
-        return packed(dealt("segments", items[earliest], anchor_bucket(items[earliest], buckets)) + dealt("ranges", again, again["home"]))
+        return packed(dealt("segments", items[earliest], bucket_by("anchor", items[earliest], buckets)) + dealt("ranges", again, again["home"]))
 
     def compare(table: pa.Table) -> pa.Table:
         """Mark later copies of equal segments; ask for the text of unequal ones with one anchor."""
@@ -268,25 +286,38 @@ def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False, bu
         items = items[earliest]
         same = items["anchor"][1:] == items["anchor"][:-1]
         shared = items[np.append(same, False) | np.append(False, same)] if len(items) else items
-        return packed(dealt("wanted", shared, shared["home"]) + dealt("ranges", again, again["home"]))
+        _, anchor, members = np.unique(shared["anchor"], return_inverse=True, return_counts=True)
+        crowded = members[anchor] > crowd
+        asked = dealt("wanted", shared[~crowded], shared["home"][~crowded]) + dealt("crowded", shared[crowded], shared["home"][crowded])
+        return packed(asked + dealt("ranges", again, again["home"]))
 
     def read(texts: pa.Table, table: pa.Table) -> pa.Table:
-        """Cut the wanted segments out of a group of documents."""
-        items = items_of(table, "wanted", SEGMENT)
-        text = texts_of(texts) if len(items) else {}
-        again = items_of(table, "ranges", RANGE)
-        rows = dealt("ranges", again, again["home"])
-        for bucket, part in by_bucket(anchor_bucket(items, buckets)):
+        """Cut the wanted segments, or digests of their windows, out of a group of documents."""
+        items, crowded = items_of(table, "wanted", SEGMENT), items_of(table, "crowded", SEGMENT)
+        text = texts_of(texts) if len(items) or len(crowded) else {}
+        windows, again = repeated_digests(np.concatenate([np.zeros(0, WINDOW), *(digests(text[s["doc"]][0], s) for s in crowded)]), length)
+        again = np.concatenate([again, items_of(table, "ranges", RANGE)])
+        rows = dealt("ranges", again, again["home"]) + dealt("windows", windows, bucket_by("digest", windows, buckets))
+        for bucket, part in by_bucket(bucket_by("anchor", items, buckets)):
             chosen = items[part]
             cuts = zip(chosen["doc"].tolist(), chosen["start"].tolist(), (chosen["end"] + length).tolist())
             rows.append((bucket, "texts", chosen.tobytes(), b"".join([text[doc][0][a:b] + CLOSE for doc, a, b in cuts])))
         return packed(rows)
 
+    def digests(text: bytes, segment: np.void) -> np.ndarray:
+        """All windows of one segment."""
+        starts = range(segment["start"], segment["end"] + 1)
+        found = np.zeros(len(starts), WINDOW)
+        found["digest"] = [xxhash.xxh3_64_intdigest(text[i : i + length]) for i in starts]
+        found["doc"], found["start"], found["home"] = segment["doc"], starts, segment["home"]
+        return found
+
     def sort(table: pa.Table) -> pa.Table:
-        """Sort the suffixes of segments that share anchors."""
+        """Sort the suffixes of segments that share anchors; compare digests of windows."""
         items = items_of(table, "texts", SEGMENT)
         text = b"".join(b for b in table["bytes"].to_pylist() if b)
-        again = np.concatenate([repeated_windows(text, items, length), items_of(table, "ranges", RANGE)])
+        _, by_digest = repeated_digests(items_of(table, "windows", WINDOW), length)
+        again = np.concatenate([repeated_windows(text, items, length), by_digest, items_of(table, "ranges", RANGE)])
         return packed(dealt("ranges", again, again["home"]))
 
     def finish(texts: pa.Table, table: pa.Table) -> pa.Table:

@@ -42,9 +42,9 @@ def test_near_pairs_are_complete():
     rng = np.random.default_rng(1)
     centres = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
     prints = np.unique(np.concatenate([centres, *[centres[rng.integers(0, 40, 1500)] ^ (np.uint64(1) << rng.integers(0, 64, 1500).astype(np.uint64)) for _ in range(2)]]))
-    a, b = near_pairs(prints, 4)
+    a, b = (np.concatenate(x) for x in zip(*near_pairs(prints, 4)))
     want = np.argwhere(np.triu(np.bitwise_count(prints[:, None] ^ prints) <= 4, 1))
-    assert {(min(x, y), max(x, y)) for x, y in zip(a.tolist(), b.tolist())} == set(map(tuple, want.tolist()))
+    assert {(min(x, y), max(x, y)) for x, y in zip(a.tolist(), b.tolist()) if x != y} == set(map(tuple, want.tolist()))
 
 
 def test_components_of_chains_stars_and_loops(spark):

@@ -31,10 +31,10 @@ def test_suffix_array_is_sorted(text):
     assert got == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def check(spark, texts: dict[int, str | None], length: int):
+def check(spark, texts: dict[int, str | None], length: int, **options):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
     want = brute_force({k: (t or "").encode() for k, t in texts.items()}, length)
-    rows = remove_repeats(docs, length).collect()
+    rows = remove_repeats(docs, length, **options).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in rows} == want
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in rows)
 
@@ -53,6 +53,7 @@ def test_matches_brute_force(spark):
     texts |= {90: texts[3], 91: "a" * 2000, 92: "ab" * 400, 93: None, 94: "", 95: "ä" * 120, 96: "short", 97: "short"}
     check(spark, texts, 100)
     check(spark, texts, 64)
+    check(spark, texts, 100, crowd=2)  # nearly all anchors count as very common
 
 
 def test_a_line_in_many_contexts_is_no_repeat_until_it_is_long_enough(spark):
@@ -60,7 +61,9 @@ def test_a_line_in_many_contexts_is_no_repeat_until_it_is_long_enough(spark):
     line = "This line of ninety-nine bytes stands in every text, each time between other words, and it stays so"
     for size in (99, 100):
         own = lambda: "".join(rng.choice("klmnop") for _ in range(150))
-        check(spark, {i: own() + line.ljust(size, ".")[:size] + own() for i in range(40)}, 100)
+        texts = {i: own() + line.ljust(size, ".")[:size] + own() for i in range(40)}
+        check(spark, texts, 100)
+        check(spark, texts, 100, crowd=10)
 
 
 def test_cleaned_documents_keep_their_columns(spark):
