@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.catalog import KEY, PERIOD
+from loanlens.catalog import KEY, ORIGINATION_FIELDS, PERIOD, SOURCE_FILE, VINTAGE
 from loanlens.functions.codes import is_reo
 from loanlens.functions.months import month_from_index, month_index, parse_month
+from loanlens.functions.text import vintage_from_source
 from loanlens.jobs import tables
 from loanlens.operators import windows as win
+from loanlens.operators.dedupe import one_row_per_loan
+from loanlens.operators.sentinels import null_numeric_sentinels
 from loanlens.plans import behavioral as beh
 from loanlens.plans import origination as loan_plan
 from loanlens.plans import reports
+from loanlens.sources.typed import cast_fields
 
 
 def _featured(spark: SparkSession, tables_dir: str, through: str | None = beh.EVENT_COLUMNS_THROUGH) -> DataFrame:
@@ -132,6 +136,13 @@ def balance_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.balance_rollforward(_featured(spark, tables_dir, "ZERO_BALANCE_CODE"))
 
 
+def seller_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Underwriting exceptions and default index of every seller."""
+    records = one_row_per_loan(cast_fields(tables.origination(spark, tables_dir), ORIGINATION_FIELDS))
+    loans = null_numeric_sentinels(records).withColumn(VINTAGE, vintage_from_source(SOURCE_FILE))
+    return reports.seller_quality_report(loans, beh.early_default(_featured(spark, tables_dir), 24))
+
+
 def roll_rate_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-to-month transitions between delinquency buckets."""
     return reports.roll_rate_matrix(_featured(spark, tables_dir))

@@ -179,3 +179,33 @@ def missing_score_by_segment(imputed: DataFrame) -> DataFrame:
         F.count_if(F.col("IS_MISSING_CREDIT_SCORE") == 1).cast("bigint").alias("MISSING_SCORES"),
         F.avg("CREDIT_SCORE").alias("MEAN_SCORE"),
     )
+
+
+def seller_quality_report(loans: DataFrame, defaults: DataFrame) -> DataFrame:
+    """Underwriting exceptions per seller, and defaults against those expected.
+
+    ``loans`` holds one record per key with nulls for missing scores, ``defaults`` the
+    loans' ``DEFAULT_24M``. A seller is expected to have its vintages' average default
+    rates, so sellers of good and bad years compare fairly.
+    """
+    name = F.upper(F.trim(F.regexp_replace("SELLER_NAME", r"(?U)\s+", " ")))
+    exception = F.coalesce(F.col("CREDIT_SCORE") < 620, F.lit(False)) | F.coalesce(F.col("DTI") > 45, F.lit(False))
+    known = loans.join(defaults, KEY, "left").select(
+        F.coalesce(F.nullif(name, F.lit("")), F.lit("UNKNOWN")).alias("SELLER"), VINTAGE, exception.alias("_exception"), "DEFAULT_24M"
+    )
+    parts = known.groupBy("SELLER", VINTAGE).agg(
+        F.count(F.lit(1)).alias("LOANS"),
+        F.count_if("_exception").alias("EXCEPTIONS"),
+        F.count("DEFAULT_24M").alias("LABELLED"),
+        F.coalesce(F.sum("DEFAULT_24M"), F.lit(0)).alias("DEFAULTS"),
+    )
+    # One row per seller and vintage; the rate is the vintage's over all sellers.
+    vintage = Window.partitionBy(VINTAGE)
+    rate = F.try_divide(F.sum("DEFAULTS").over(vintage), F.sum("LABELLED").over(vintage))
+    expected = parts.withColumn("_expected", F.coalesce(F.col("LABELLED") * rate, F.lit(0.0)))
+    figures = ("LOANS", "EXCEPTIONS", "LABELLED", "DEFAULTS")
+    return (
+        expected.groupBy("SELLER")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in figures], F.sum("_expected").alias("EXPECTED_DEFAULTS"))
+        .withColumn("DEFAULT_INDEX", F.try_divide("DEFAULTS", "EXPECTED_DEFAULTS"))
+    )

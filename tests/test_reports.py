@@ -126,6 +126,26 @@ def test_default_rate_and_snapshot(spark):
     assert {k: r.MAX_DPD_12 for k, r in snapshot.items()} == {"G": 0, "H": 1}
 
 
+def test_sellers_compare_with_their_vintages(spark):
+    months = [f"{2019 + m // 12}{m % 12 + 1:02d}" for m in range(24)]
+    panel_rows = [row(k, m, i, "3" if k in "AC" and i == 5 else "0", 1.0) for k in "ABCD" for i, m in enumerate(months)]
+    panel_rows += [row("E", "201901", 0, "0", 1.0)]  # not reported long enough
+    q2 = "historical_data_2019Q2.txt"
+    folder = write_tables(spark, panel_rows, [
+        {"LOAN_SEQUENCE_NUMBER": "A", "SELLER_NAME": " First  Bänk ", "CREDIT_SCORE": 600, "DTI": 50},
+        {"LOAN_SEQUENCE_NUMBER": "B", "SELLER_NAME": "FIRST BÄNK", "CREDIT_SCORE": 9999, "DTI": 999},
+        {"LOAN_SEQUENCE_NUMBER": "C", "SELLER_NAME": "other", "CREDIT_SCORE": 700, "DTI": 45, "SOURCE_FILE": q2},
+        {"LOAN_SEQUENCE_NUMBER": "D", "SELLER_NAME": " ", "DTI": 46},
+        {"LOAN_SEQUENCE_NUMBER": "E", "SELLER_NAME": None},
+    ])
+    third = pytest.approx(1 / 3)
+    assert rows(features.seller_quality_report(spark, folder)) == [
+        ("FIRST BÄNK", 2, 1, 2, 1, pytest.approx(2 / 3), pytest.approx(1.5)),
+        ("OTHER", 1, 0, 1, 1, 1.0, 1.0),
+        ("UNKNOWN", 2, 1, 1, 0, third, 0.0),
+    ]
+
+
 def test_unreadable_months_have_no_label_and_are_listed(spark):
     bad = [row("E", "2020xx", 1, "3", 1.0), row("E", " ", 2, "3", 1.0), row("E", "202001", 2, "0", 1.0)]
     folder = write_tables(spark, bad, [{"LOAN_SEQUENCE_NUMBER": "E"}])
