@@ -149,21 +149,31 @@ def vintage_summary(df: DataFrame, table_name: str, vintage: Column, key: str, m
 
 def screen_features(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
     """Per group: coverage, distinct values, mean and sample deviation (numeric
-    columns only) of each column."""
+    columns only) of each column.
+
+    Distinct values are counted from narrow (group, column, value) rows, which
+    combine before the shuffle; the other figures are one plain aggregation.
+    """
     numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in cols:
         v = F.col(c)
-        aggs += [F.count(v).alias(f"{c}__N"), F.count_distinct(v).alias(f"{c}__DISTINCT")]
+        aggs.append(F.count(v).alias(f"{c}__N"))
         if c in numeric:
             aggs += [F.avg(v.cast("double")).alias(f"{c}__MEAN"), F.stddev_samp(v.cast("double")).alias(f"{c}__STDDEV")]
         else:
             aggs += [F.lit(None).cast("double").alias(f"{c}__MEAN"), F.lit(None).cast("double").alias(f"{c}__STDDEV")]
     wide = df.groupBy(by).agg(*aggs)
     longf = _long_form(
-        wide, [by, "_rows"], cols, {"N": T.LongType(), "DISTINCT": T.LongType(), "MEAN": T.DoubleType(), "STDDEV": T.DoubleType()}
+        wide, [by, "_rows"], cols, {"N": T.LongType(), "MEAN": T.DoubleType(), "STDDEV": T.DoubleType()}
     )
-    return longf.select(
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_value")) for c in cols]))
+    distinct = (
+        df.select(F.col(by).alias("_by"), values.alias("v")).select("_by", "v.*").distinct()
+        .groupBy("_by", "_column").agg(F.count("_value").alias("DISTINCT"))
+    )
+    same = F.col(by).eqNullSafe(F.col("_by")) & (F.col("COLUMN_NAME") == F.col("_column"))
+    return longf.join(distinct, same).select(
         by, "COLUMN_NAME", (F.col("N") / F.col("_rows")).alias("COVERAGE"), "DISTINCT", "MEAN", "STDDEV"
     )
 

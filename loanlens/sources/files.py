@@ -15,10 +15,8 @@ from pyspark.sql import types as T
 
 from loanlens.catalog import (
     DELIVERED_AT,
-    KEY,
     ORIGINATION_COLUMNS,
     PERFORMANCE_COLUMNS,
-    PERIOD,
     SOURCE_FILE,
 )
 from loanlens.session import table_path
