@@ -9,19 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.catalog import (
     DELIVERED_AT,
+    KEY,
     ORIGINATION_COLUMNS,
     PERFORMANCE_COLUMNS,
     SOURCE_FILE,
 )
+from loanlens.functions.text import is_blank
 from loanlens.session import table_path
 
-
 CSV_ROWS_PER_FILE = 500_000
 
 
@@ -30,40 +31,63 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _read_pipe(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.schema(schema).option("sep", "|").option("header", "false").csv(paths)
-    return df.select(
-        *columns,
-        F.col("_metadata.file_name").alias(SOURCE_FILE),
+LINE = "LINE"
+LOADABLE = "LOADABLE"
+
+
+def _delivered_file() -> Column:
+    """Name of the delivered file a line comes from. A file split into parts is a folder
+    (or a partition folder ``<column>=<name>``) with the file's name."""
+    path = F.url_decode(F.col("_metadata.file_path"))
+    name = F.regexp_extract(path, r"([^/=]+\.txt)(/[^/]*)?$", 1)
+    return F.when(name != "", name).otherwise(F.col("_metadata.file_name"))
+
+
+def read_pipe_lines(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Every line of headerless pipe-delimited files: its fields as text, ``SOURCE_FILE``,
+    ``DELIVERED_AT`` (the file's modification time), its whole text (``LINE``) and whether it
+    can be loaded (``LOADABLE``): it has one value per column and a loan key.
+
+    Quotes have no meaning in these files, and a line ends at a line feed."""
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
+    fields = F.split("value", r"\|", -1)
+    parsed = lines.select(
+        *[F.get(fields, F.lit(i)).alias(c) for i, c in enumerate(columns)],
+        _delivered_file().alias(SOURCE_FILE),
         F.col("_metadata.file_modification_time").alias(DELIVERED_AT),
+        F.col("value").alias(LINE),
+        (F.size(fields) == len(columns)).alias(LOADABLE),
     )
+    return parsed.withColumn(LOADABLE, F.col(LOADABLE) & ~is_blank(KEY))
 
 
 def read_origination_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Headerless pipe-delimited loan files as text fields plus ingestion columns.
+    """Loadable lines of raw loan files as text fields plus ingestion columns.
 
-    ``SOURCE_FILE`` is the file's name and ``DELIVERED_AT`` its modification time.
     Feed the result to :func:`loanlens.sources.typed.load_origination`.
     """
-    return _read_pipe(spark, paths, ORIGINATION_COLUMNS)
+    return read_pipe_lines(spark, paths, ORIGINATION_COLUMNS).where(LOADABLE).drop(LINE, LOADABLE)
 
 
 def read_performance_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Headerless pipe-delimited performance files, as :func:`read_origination_files`."""
-    return _read_pipe(spark, paths, PERFORMANCE_COLUMNS)
+    """Loadable lines of raw performance files, as :func:`read_origination_files`."""
+    return read_pipe_lines(spark, paths, PERFORMANCE_COLUMNS).where(LOADABLE).drop(LINE, LOADABLE)
+
+
+def _plain_text(df: DataFrame, name: str) -> Column:
+    """The value as text, numbers without an exponent, null as nothing."""
+    text = F.col(name).cast("string")
+    if isinstance(df.schema[name].dataType, T.DoubleType):
+        text = F.when(text.contains("E"), F.col(name).try_cast("decimal(38,12)").cast("string")).otherwise(text)
+    return F.coalesce(text, F.lit(""))
 
 
 def write_pipe_files(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Write records in the delivered layout: pipe-delimited, no header, all text."""
-    (
-        df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-        .write.mode("overwrite")
-        .option("sep", "|")
-        .option("header", "false")
-        .csv(path)
-    )
+    """Write records in the delivered layout, without header or quotes: one folder under
+    ``path`` for each ``SOURCE_FILE``."""
+    line = F.concat_ws("|", *[_plain_text(df, c) for c in columns])
+    rows = df.select(line.alias("value"), SOURCE_FILE).hint("rebalance", SOURCE_FILE)
+    rows.write.mode("overwrite").partitionBy(SOURCE_FILE).text(path)
 
 
 def write_stage_csv(df: DataFrame, path: str) -> DataFrame:

@@ -9,6 +9,8 @@ decides what they mean.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,29 +42,30 @@ def _typed(df: DataFrame, name: str, target: T.DataType) -> Column:
     return c.cast(target).alias(name)
 
 
-def _load(df: DataFrame, fields) -> DataFrame:
+def _load(df: DataFrame, fields, keep: Sequence[str]) -> DataFrame:
     cols = [_typed(df, name, dtype) for name, dtype in fields if name in df.columns]
     if SOURCE_FILE in df.columns:
         cols.append(vintage_from_source(SOURCE_FILE).alias(VINTAGE))
     cols.append(F.col(DELIVERED_AT).cast("timestamp").alias(DELIVERED_AT))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
-def load_origination(delivered: DataFrame) -> DataFrame:
+def load_origination(delivered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed loan records: the 32 fields, ``VINTAGE`` and ``DELIVERED_AT``.
 
     One row per delivered row; repeats are kept and sentinels stay as they are.
+    Further columns named in ``keep`` are passed on.
     """
-    return _load(delivered, ORIGINATION_FIELDS)
+    return _load(delivered, ORIGINATION_FIELDS, keep)
 
 
-def load_performance(delivered: DataFrame) -> DataFrame:
+def load_performance(delivered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed loan-month records: the 32 fields, ``VINTAGE`` and ``DELIVERED_AT``.
 
     Status, exit code, sale proceeds and flags stay text so that tokens such as
     ``RA`` and ``U`` survive; estimated LTV keeps its 999 code.
     """
-    return _load(delivered, PERFORMANCE_FIELDS)
+    return _load(delivered, PERFORMANCE_FIELDS, keep)
 
 
 def cast_fields(df: DataFrame, fields) -> DataFrame:

@@ -29,13 +29,14 @@ def test_pipe_files_load_with_types_and_leading_zeros(spark):
          "FIRST_PAYMENT_DATE": "201903", "ORIGINAL_UPB": 250000, "CHANNEL": " R "},
         {"LOAN_SEQUENCE_NUMBER": "F19Q100000002", "FIRST_PAYMENT_DATE": "2019-3", "CREDIT_SCORE": 9999},
     ])
-    path = os.path.join(_tmp(), "historical_data_2019Q1.txt")
+    path = _tmp()
     write_pipe_files(src, path, ORIGINATION_COLUMNS)
-    typed = {r.LOAN_SEQUENCE_NUMBER: r for r in load_origination(read_origination_files(spark, path + "/*.csv")).collect()}
+    typed = {r.LOAN_SEQUENCE_NUMBER: r for r in load_origination(read_origination_files(spark, path)).collect()}
     a, b = typed["F19Q100000001"], typed["F19Q100000002"]
     assert (a.MSA, a.POSTAL_CODE, a.CREDIT_SCORE, a.ORIGINAL_UPB, a.CHANNEL) == ("06980", "01200", 700, 250000.0, "R")
     assert a.FIRST_PAYMENT_DATE == dt.date(2019, 3, 1) and b.FIRST_PAYMENT_DATE is None
     assert b.CREDIT_SCORE == 9999 and b.MSA is None
+    assert a.VINTAGE == "2019Q1"
 
 
 def test_pipe_files_of_the_panel(spark):
@@ -43,9 +44,9 @@ def test_pipe_files_of_the_panel(spark):
         {"LOAN_SEQUENCE_NUMBER": "F19Q100000001", "MONTHLY_REPORTING_PERIOD": "201905", "CURRENT_ACTUAL_UPB": 99.5, "ZERO_BALANCE_CODE": "01"},
         {"LOAN_SEQUENCE_NUMBER": "F19Q100000001", "MONTHLY_REPORTING_PERIOD": "201906", "NET_SALE_PROCEEDS": "U"},
     ])
-    path = os.path.join(_tmp(), "historical_data_time_2019Q1.txt")
+    path = _tmp()
     write_pipe_files(src, path, PERFORMANCE_COLUMNS)
-    rows = sorted(load_performance(read_performance_files(spark, path + "/*.csv")).collect(), key=lambda r: r.MONTHLY_REPORTING_PERIOD)
+    rows = sorted(load_performance(read_performance_files(spark, path)).collect(), key=lambda r: r.MONTHLY_REPORTING_PERIOD)
     assert [r.MONTHLY_REPORTING_PERIOD for r in rows] == [dt.date(2019, 5, 1), dt.date(2019, 6, 1)]
     assert (rows[0].CURRENT_ACTUAL_UPB, rows[0].ZERO_BALANCE_CODE, rows[1].CURRENT_ACTUAL_UPB) == (99.5, "01", None)
 
