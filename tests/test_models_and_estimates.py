@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from comparing import data_dir
 from loanlens.jobs import features, models, profiling
+from loanlens.plans.models import area_under_roc
 
 
 def _auc(df, label: str) -> float:
@@ -37,8 +38,44 @@ def test_behavioral_pd_model_scores_later_months_with_skill(spark):
     window = (F.col("MONTHLY_REPORTING_PERIOD") >= "2023-01-01") & (F.col("MONTHLY_REPORTING_PERIOD") <= "2024-12-01")
     eligible = data.where(window & (F.col("LABEL_COMPLETE") == 1) & (F.col("IN_DEFAULT") == 0)).count()
     assert stats.rows == eligible
-    # Out of time, the model ranks later defaults well above chance (0.69 measured).
-    assert _auc(scored, "BEHAVIORAL_DEFAULT_12M") > 0.62
+    # Out of time, the model ranks later defaults well above chance.
+    assert _auc(scored, "BEHAVIORAL_DEFAULT_12M") >= 0.68
+
+
+def test_backtest_scores_each_year_from_earlier_outcomes(spark):
+    d = data_dir("sf0.01")
+    got = {r.YEAR: r for r in models.backtest_behavioral_pd(spark, d, 2006, 2008).collect()}
+    data = features.behavioral_dataset(spark, d).where("LABEL_COMPLETE = 1 AND IN_DEFAULT = 0")
+    by_year = data.groupBy(F.year("MONTHLY_REPORTING_PERIOD")).agg(F.count("*"), F.sum("BEHAVIORAL_DEFAULT_12M"))
+    want = {y: (n, bad) for y, n, bad in by_year.collect() if y in (2006, 2007, 2008)}
+    assert {y: (r.ROWS, r.DEFAULTS) for y, r in got.items()} == want
+    # No outcome was known before 2007, so the first year can't be predicted.
+    assert got[2006].MEAN_PD is None and 0 <= got[2008].MEAN_PD <= 1 and 0 <= got[2008].AUC <= 1
+
+
+def test_area_under_roc_counts_ties_half(spark):
+    rows = spark.createDataFrame([(0.1, 0), (0.5, 0), (0.5, 1), (0.9, 1)], "PD double, bad int")
+    assert abs(area_under_roc(rows, "bad") - 3.5 / 4) < 1e-12
+    assert area_under_roc(rows.where("bad = 1"), "bad") is None
+
+
+def test_expected_loss_covers_every_active_loan(spark):
+    d = data_dir("sf0.01")
+    rows = models.portfolio_expected_loss(spark, d).collect()
+    now = features.default_label(spark, d).where("MONTHLY_REPORTING_PERIOD = '2024-12-01'")
+    status = {r.LOAN_SEQUENCE_NUMBER: r for r in now.collect()}
+    active = _duck(d, "SELECT DISTINCT LOAN_SEQUENCE_NUMBER FROM loan_performance WHERE trim(MONTHLY_REPORTING_PERIOD) = '202412' "
+                      "AND CURRENT_ACTUAL_UPB > 0 AND ZERO_BALANCE_CODE IS NULL")
+    assert len(rows) == len({r.LOAN_SEQUENCE_NUMBER for r in rows}) and {r.LOAN_SEQUENCE_NUMBER for r in rows} <= {k for k, in active}
+    assert len(rows) >= 0.98 * len(active)  # restated rows can end a loan
+    for r in rows:
+        assert r.IN_DEFAULT == status[r.LOAN_SEQUENCE_NUMBER].IN_DEFAULT
+        assert 0 <= r.PD <= 1 and 0 <= r.LGD <= 1 and abs(r.EXPECTED_LOSS - r.PD * r.LGD * r.EAD) < 1e-6
+        if r.IN_DEFAULT:
+            assert r.PD == 1 and r.EAD == r.CURRENT_ACTUAL_UPB
+        else:
+            # A mortgage is not drawn further, so it can't owe much more at default.
+            assert 0.5 * r.CURRENT_ACTUAL_UPB < r.EAD < 1.5 * r.CURRENT_ACTUAL_UPB
 
 
 def test_origination_pd_model_ranks_later_vintages(spark):
