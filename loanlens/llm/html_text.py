@@ -1,7 +1,9 @@
 """Main text of web pages by composite text density.
 
-Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and
-styles are left out while the page is parsed. Every other element gets a density:
+Menus, headers, footers, sidebars, scripts, styles and hidden parts are left out while
+the page is parsed. So are forms and parts whose names speak of notices, adverts, comments
+and the like, unless they hold most of the text: then the name belongs to a wrapper of
+the article. Every other element gets a density:
 its characters per tag, lowered where links hold much of the text. The element whose
 children's densities add up to the most holds the article; it is widened to the
 highest element around it that is at least as dense as the body, so that headings
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from html.parser import HTMLParser
 from math import e, log
 
@@ -25,10 +28,10 @@ INLINE = frozenset(
     " strong sub sup time tt u var wbr".split()
 )
 LEFT_OUT = frozenset(
-    "aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg template"
+    "aside button canvas dialog footer head header iframe menu nav noscript object script select style svg template"
     " textarea".split()
 )
-# Words in class, id or role that mark a part of the page as no article text.
+# Words in class, id or role that mark a part of the page as no article text, if the article is elsewhere.
 MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
     " cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup"
@@ -39,14 +42,14 @@ SIBLINGS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
 }
-SCOPES = frozenset("table ul ol dl article section div body html".split())
+SCOPES = frozenset("table ul ol dl article section div form body html".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "skipped", "density", "child_sum")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "skipped", "marked", "comments", "density", "child_sum")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, marked: bool = False, comments: bool = False):
+        self.tag, self.parent, self.skipped, self.marked, self.comments = tag, parent, skipped, marked, comments
         self.parts: list[str | Element] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.child_sum = 0.0
@@ -72,12 +75,14 @@ class Page(HTMLParser):
             if tag not in ("img", "wbr"):
                 self.at.parts.append(" ")
             return
-        skipped = self.at.skipped or tag in LEFT_OUT or marked(attrs)
+        skipped = self.at.skipped or tag in LEFT_OUT or hidden(attrs)
+        names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()]
+        marked = tag == "form" or any(not MARKS.isdisjoint(re.split(r"[^a-z]+", n)) for n in names)
         if tag == "body":
             while self.at.parent:  # a head left open ends here
                 self.at = self.at.parent
-            skipped = False
-        element = Element(tag, self.at, skipped)
+            skipped = marked = False
+        element = Element(tag, self.at, skipped, marked, marked and any(n.startswith(("comment", "disqus")) for n in names))
         if not skipped:
             self.at.parts.append(element)
             self.elements.append(element)
@@ -107,17 +112,81 @@ class Page(HTMLParser):
             self.at = element.parent
 
 
-def marked(attrs: list[tuple[str, str | None]]) -> bool:
+def hidden(attrs: list[tuple[str, str | None]]) -> bool:
     for name, value in attrs:
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
-        if name in ("class", "id", "role") and value and not MARKS.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-            return True
         if name == "style" and value and "display:none" in value.replace(" ", "").lower():
             return True
     return False
 
 
+def articles_around(element: Element, plain: dict[Element, int]) -> int:
+    """How many article and main elements with text of their own hold the element."""
+    count = 0
+    while element := element.parent:
+        count += element.tag in ("article", "main") and plain[element] > 0
+    return count
+
+
+def leave_out_marked(page: Page) -> None:
+    """Take marked elements out of the tree, but for those with more link-free text than the rest of the page.
+
+    Adverts and comments may well be longer than the article. Without a main heading or
+    part in them, marked elements stay out where an article stands beside them, and
+    comments also where a paragraph does.
+    """
+    if not any(x.marked for x in page.elements):
+        return
+    text = dict.fromkeys(page.elements, 0)  # link-free characters
+    plain = dict.fromkeys(page.elements, 0)  # those outside marked elements further down
+    articles = dict.fromkeys(page.elements, 0)  # article and main elements with such text
+    paragraphs = dict.fromkeys(page.elements, 0)
+    main = dict.fromkeys(page.elements, False)
+    inner: dict[Element, list[Element]] = {x: [] for x in page.elements}
+    for x in reversed(page.elements):  # children come after their parents
+        if x.tag == "a":
+            text[x] = plain[x] = articles[x] = paragraphs[x] = 0
+        own = 0 if x.tag == "a" else sum(len(p) - p.count(" ") for p in x.parts if isinstance(p, str) and not p.isspace())
+        text[x] += own
+        plain[x] += own
+        articles[x] += x.tag in ("article", "main") and plain[x] > 0
+        paragraphs[x] += x.tag == "p" and plain[x] > 0
+        main[x] |= x.tag in ("h1", "main") or (x.tag == "article" and not x.comments)
+        if up := x.parent:
+            text[up] += text[x]
+            main[up] |= main[x]
+            if x.marked:
+                inner[up].append(x)
+            else:
+                plain[up] += plain[x]
+                articles[up] += articles[x]
+                paragraphs[up] += paragraphs[x]
+                inner[up] += inner[x]
+    place = {x: i for i, x in enumerate(page.elements)}
+    rest = n_articles = n_paragraphs = 0
+    todo: list[tuple[bool, int, int]] = []
+
+    def keep(x: Element) -> None:
+        nonlocal rest, n_articles, n_paragraphs
+        rest, n_articles, n_paragraphs = rest + plain[x], n_articles + articles[x], n_paragraphs + paragraphs[x]
+        for y in inner[x]:
+            heappush(todo, (y.comments and not main[y], -text[y], place[y]))
+
+    keep(page.root)
+    while todo:
+        x = page.elements[heappop(todo)[2]]
+        if text[x] > rest and (main[x] or not (n_articles > articles_around(x, plain) or (x.comments and n_paragraphs))):
+            keep(x)
+        else:
+            x.skipped = True
+    for x in page.elements[1:]:
+        x.skipped |= x.parent.skipped
+    page.elements = [x for x in page.elements if not x.skipped]
+    for x in page.elements:
+        x.parts = [p for p in x.parts if isinstance(p, str) or not p.skipped]
+
+
 def measure(page: Page) -> None:
     """Sizes, densities and sums of child densities of all elements."""
     for element in reversed(page.elements):  # children come after their parents
@@ -163,6 +232,7 @@ def blocks(top: Element) -> Iterator[str]:
 def main_text(html: str) -> str:
     """The article's blocks joined by line feeds; empty if the page has none."""
     page = Page(html)
+    leave_out_marked(page)
     measure(page)
     best = max(page.elements, key=lambda x: x.child_sum)
     if not best.child_sum:

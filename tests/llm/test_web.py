@@ -27,6 +27,21 @@ def test_article_without_its_surroundings():
     assert main_text((page % (ARTICLE, ""))[:-30]) == TEXT  # cut off in the footer
 
 
+def test_wrappers_named_like_surroundings_keep_their_article():
+    story = "".join(f"<p>Paragraph {i} tells the story in plain words and at some length.</p>" for i in range(6))
+    want = main_text(f"<body><div>{story}</div></body>")
+    assert want.count("\n") == 5
+    remarks = "<div id=comments><p>%s</p></div>" % ("I liked this article very much. " * 50)
+    for start, end in [
+        ("<form id=aspnetForm><div>", "</div></form>"), ("<div class=content-sidebar-wrap>", "</div>"), ("<div class=has-sidebar><div>", "</div></div>"),
+        ("<article class='post tag-newsletter'>", "</article>"), ("<form><div class='page has-sidebar'>", "</div></form>"),
+    ]:
+        for rest in ("", remarks, "<div class=sidebar><p>Another short story.</p></div>"):
+            assert main_text(f"<body><nav>Home</nav>{start}{story}{end}{rest}</body>") == want
+            assert main_text(f"<body>{start}{story}{rest}{end}</body>") == want
+    assert main_text("<body><div class=ad>An advert that is longer than the article.</div><article><p>Short.</p></article></body>") == "Short."
+
+
 def test_markup_that_is_not_closed():
     assert main_text("<body><article><p><b>One<br><p>Two<p>Three</article><footer>x</footer>") == "One\nTwo\nThree"
     assert main_text("plain text") == "plain text"
