@@ -7,7 +7,7 @@ the article. Every other element gets a density:
 its characters per tag, lowered where links hold much of the text. The element whose
 children's densities add up to the most holds the article; it is widened to the
 highest element around it that is at least as dense as the body, so that headings
-beside the paragraphs stay in.
+beside the paragraphs stay in. Other parts of the article beside that element are added.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ SIBLINGS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
 }
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SCOPES = frozenset("table ul ol dl article section div form body html".split())
 
 
@@ -209,6 +210,56 @@ def measure(page: Page) -> None:
             element.parent.child_sum += element.density
 
 
+def add_parts_beside(page: Page, best: Element) -> Element:
+    """Join the article's other parts to its densest one; gives the element around them all.
+
+    On the way up to the body, a part belongs to the article if it is as dense as the
+    thinnest element on that way, or consists of paragraphs with no more links than the
+    page has on average. So do the main heading, headings just above, and what stands
+    between parts of the article, if not rich in links.
+    """
+    path = [best]
+    while path[-1] is not page.body and path[-1].parent:
+        path.append(path[-1].parent)
+    least = min(x.density for x in path)
+    in_paragraphs = dict.fromkeys(page.elements, 0)
+    titled = set()
+    for x in reversed(page.elements) if len(path) > 1 else ():
+        if x.tag == "p":
+            in_paragraphs[x] = x.chars
+        if x.tag == "h1" and x.chars > x.link_chars:
+            titled.add(x)
+        if x.parent:
+            in_paragraphs[x.parent] += in_paragraphs[x]
+            if x in titled:
+                titled.add(x.parent)
+
+    for inside, around in zip(path, path[1:]):
+        runs: list[list[str | Element]] = []  # a block, or text and inline elements in a row
+        for part in around.parts:
+            inline = part is not inside and (isinstance(part, str) or part.tag in INLINE)
+            if not (inline and runs and runs[-1][0] is not inside and (isinstance(runs[-1][0], str) or runs[-1][0].tag in INLINE)):
+                runs.append([])
+            runs[-1].append(part)
+        chosen, few_links = [], []
+        for run in runs:
+            elements = [x for x in run if not isinstance(x, str)]
+            block = elements[0] if len(run) == 1 and elements else None
+            chars = sum(x.chars for x in elements) + sum(len(x) - x.count(" ") for x in run if isinstance(x, str) and not x.isspace())
+            links = sum(x.link_chars for x in elements)
+            few_links.append(links * page.body.chars <= page.body.link_chars * chars)
+            if block and block.tag not in INLINE:
+                dense = block.density >= least or block in titled or (few_links[-1] and 2 * in_paragraphs[block] > chars)
+            else:
+                dense = few_links[-1] and chars >= least * max(sum(x.tags + 1 for x in elements), 1)
+            chosen.append(block is inside or (chars > 0 and dense))
+        first, last = chosen.index(True), len(chosen) - 1 - chosen[::-1].index(True)
+        while first and few_links[first - 1] and all(x.isspace() if isinstance(x, str) else x.tag in HEADINGS for x in runs[first - 1]):
+            first -= 1
+        around.parts = [x for i, run in enumerate(runs) if chosen[i] or (first <= i <= last and few_links[i]) for x in run]
+    return path[-1]
+
+
 def blocks(top: Element) -> Iterator[str]:
     """Text of the blocks below an element, in page order."""
     line: list[str] = []
@@ -242,7 +293,7 @@ def main_text(html: str) -> str:
         if wider.density >= page.body.density:
             best = wider
         wider = wider.parent
-    return "\n".join(blocks(best))
+    return "\n".join(blocks(add_parts_beside(page, best)))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -42,6 +42,20 @@ def test_wrappers_named_like_surroundings_keep_their_article():
     assert main_text("<body><div class=ad>An advert that is longer than the article.</div><article><p>Short.</p></article></body>") == "Short."
 
 
+def test_article_in_several_parts():
+    def part(name: str, more: str) -> str:
+        return "".join(f"<p>{name} {i} tells the story in plain words{more}.</p>" for i in range(10))
+
+    links = "<ul>" + "".join(f"<li><a href='/{i}'>Another story with a long title {i}</a></li>" for i in range(9)) + "</ul>"
+    one, two = part("One", " and at some length"), part("Two", "")
+    want = [x for x in (one + two).replace("<p>", "").split("</p>") if x]
+    for around in ("%s", "<div>%s</div>", links + "%s" + links):
+        assert main_text("<body>" + around % f"<div>{one}</div><div>{two}</div>" + "</body>").split("\n") == want
+        assert main_text("<body>" + around % f"<h1>Title</h1>\n<div>{one}</div>" + "</body>").split("\n") == ["Title", *want[:10]]
+    page = f"<body><h1>Title</h1><div>{one}</div><h2>More</h2><ul><li>Item</ul>{links}<section>{two}</section></body>"
+    assert main_text(page).split("\n") == ["Title", *want[:10], "More", "Item", *want[10:]]
+
+
 def test_markup_that_is_not_closed():
     assert main_text("<body><article><p><b>One<br><p>Two<p>Three</article><footer>x</footer>") == "One\nTwo\nThree"
     assert main_text("plain text") == "plain text"
