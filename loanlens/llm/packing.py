@@ -16,6 +16,7 @@ place in the plan.
 from __future__ import annotations
 
 import base64
+import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from loanlens.llm.tables import row_slice, written
 
@@ -48,22 +50,42 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(json_file: str) -> Tokenizer:
+    """The same vocabulary for the slower library, which has no limit on runs of blanks."""
+    return Tokenizer.from_file(json_file)
+
+
+def encode(text: str, ranks_file: str) -> np.ndarray:
+    """Token ids of a text.
+
+    The fast library gives up on about a million blanks in a row; such a text is encoded
+    whole by the other one, from the ``.json`` file beside ``ranks_file``.
+    """
+    encoding = load_encoding(ranks_file)
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        tokenizer = load_tokenizer(os.path.splitext(ranks_file)[0] + ".json")
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenize ``text`` and cut it to pieces of at most ``capacity`` tokens.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (tokens before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit). ``end_id`` closes every document, so a
     null or empty text is one piece of one token. All pieces but a document's first
-    are full. ``ranks_file`` must be readable on every executor.
+    are full. ``ranks_file`` and the ``.json`` file of the same name must be readable on
+    every executor.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_file)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = []
                 for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(start, 256).columns)):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(encode(text or "", ranks_file), end_id).astype("<u4")
                     edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     rows += [(doc_id, i, s, e - s, ids[s:e].tobytes()) for i, (s, e) in enumerate(zip(edges, edges[1:]))]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))]

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from loanlens.llm.packing import load_encoding, pack_pieces, packing_plan, token_pieces
+from loanlens.llm.packing import encode, load_encoding, pack_pieces, packing_plan, token_pieces
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 TEXTS = [
@@ -65,6 +66,18 @@ def test_tokens_match_the_tokenizers_library(spark):
         assert encoding.encode_to_numpy(text or "", allowed_special="all").tolist() == want
 
 
+def test_very_long_runs_of_blanks(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    texts = ["Before" + blank * 1_200_000 + "after <|endoftext|>" for blank in " \n"]
+    for text in texts:
+        assert encode(text, RANKS).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    docs = spark.createDataFrame([(0, texts[0]), (1, "short")], "doc_id long, text string")
+    n_tokens = {r.doc_id: r.n for r in token_pieces(docs, RANKS).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    assert n_tokens == {i: len(encode(t, RANKS)) + 1 for i, t in enumerate([texts[0], "short"])}
+
+
 def test_documents_survive_a_round_trip(spark):
     capacity = 64
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS * 3)], "doc_id long, text string").repartition(3)
