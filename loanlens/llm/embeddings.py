@@ -6,10 +6,12 @@ layer holds a fraction of the one below, and links its vectors to near ones in d
 directions. Vectors of every shard are then searched in every shard of their label. A
 search keeps a beam of the best vectors seen. The beam is widened until
 
-* an audit against exact comparison finds (nearly) all links of some vectors that a
-  beam of this width can hold, and
+* an audit against exact comparison finds, for each of some vectors and of some made-up
+  ones at the wanted similarity from a vector of the shard, (nearly) all links that a beam
+  of this width can hold, and
 * for each vector, the beam ends below the wanted similarity, so that it cut off no link.
 
+Vectors that do not even find themselves in their graph are compared with all others.
 Links are verified by cosine in double precision, counted, and joined to components.
 """
 
@@ -103,31 +105,69 @@ def beam_search(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarr
     return best, near
 
 
-def links_between(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, least: float, beam: int, recall: float, block: int = 256) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) positions of all pairs at ``least`` or more that the graph search finds."""
+def widened(beam: int, size: int) -> int:
+    """The beam, or all vectors where following its links would take more comparisons than that."""
+    return beam if 2 * DEGREE * beam < size else size
+
+
+def hidden_vectors(vectors: np.ndarray, layers: list[np.ndarray], beam: int, block: int = 256) -> np.ndarray:
+    """Positions of the vectors that a search for themselves does not find."""
+    lost = []
+    for start in range(0, len(vectors) if beam < len(vectors) else 0, block):
+        rows = np.arange(start, min(start + block, len(vectors)))
+        found, _ = beam_search(vectors, layers, vectors[rows], beam)
+        lost.append(rows[(found != rows[:, None]).all(axis=1)])
+    return np.concatenate(lost) if lost else np.array([], int)
+
+
+def probes_near(vectors: np.ndarray, similarity: float, count: int = 64) -> np.ndarray:
+    """Made-up vectors, each at this cosine from one of ``vectors``."""
+    near = vectors[np.linspace(0, len(vectors) - 1, min(len(vectors), count)).astype(int)]
+    aside = np.random.default_rng(3).standard_normal(near.shape)
+    aside -= (aside * near).sum(axis=1, keepdims=True) * near
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    return (similarity * near + np.sqrt(max(1 - similarity**2, 0)) * aside).astype(np.float32)
+
+
+def links_between(
+    vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, least: float, beam: int, recall: float,
+    hidden: np.ndarray | None = None, block: int = 256,
+) -> tuple[np.ndarray, np.ndarray]:
+    """(query, vector) positions of all pairs at ``least`` or more that the search finds.
+
+    ``hidden`` are the positions from :func:`hidden_vectors`, compared with every query.
+    """
+    if hidden is None:
+        hidden = hidden_vectors(vectors, layers, beam)
     edge = np.float32(least - 1e-4)  # single precision; exact cosines follow
     audit = np.linspace(0, len(queries) - 1, min(len(queries), 64)).astype(int)
-    truth = (queries[audit] @ vectors.T >= edge).sum(axis=1)
+    audited = np.concatenate([queries[audit], probes_near(vectors, least)])
+    seen = np.ones(len(vectors), bool)
+    seen[hidden] = False
+    truth = ((audited @ vectors.T >= edge) & seen).sum(axis=1)
     while beam < len(vectors):
-        found, near = beam_search(vectors, layers, queries[audit], beam)
-        if (near >= edge).sum() >= recall * np.minimum(truth, beam).sum():
+        found, near = beam_search(vectors, layers, audited, beam)
+        if (((near >= edge) & seen[found]).sum(axis=1) >= recall * np.minimum(truth, beam - (~seen[found]).sum(axis=1))).all():
             break
-        beam *= 2
+        beam = widened(2 * beam, len(vectors))
     todo, out = np.arange(len(queries)), []
+    for start in range(0, len(queries) if len(hidden) else 0, block):
+        q, v = np.nonzero(queries[start : start + block] @ vectors[hidden].T >= edge)
+        out.append((start + q, hidden[v]))
     while len(todo):
         wider = []
         for start in range(0, len(todo), block):
             part = todo[start : start + block]
             if beam >= len(vectors):
-                q, v = np.nonzero(queries[part] @ vectors.T >= edge)
+                q, v = np.nonzero((queries[part] @ vectors.T >= edge) & seen)
                 out.append((part[q], v))
                 continue
             found, near = beam_search(vectors, layers, queries[part], beam)
             full = near[:, -1] >= edge
             wider.append(part[full])
-            q, i = np.nonzero((near >= edge) & ~full[:, None])
+            q, i = np.nonzero((near >= edge) & seen[found] & ~full[:, None])
             out.append((part[q], found[q, i]))
-        todo, beam = np.concatenate(wider) if wider else np.array([], int), 4 * beam
+        todo, beam = np.concatenate(wider) if wider else np.array([], int), widened(4 * beam, len(vectors))
     return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.array([], int), np.array([], int))
 
 
@@ -178,7 +218,9 @@ def near_duplicate_vectors(
         for name in ("node", "copies"):
             one[name] = pa.array([table[name].to_numpy()[spread].tobytes()])
         one["vectors"] = pa.array([values.tobytes()])
-        one["layers"] = pa.array([[x.tobytes() for x in build_layers(unit(values))]], pa.list_(pa.binary()))
+        layers = build_layers(unit(values))
+        one["layers"] = pa.array([[x.tobytes() for x in layers]], pa.list_(pa.binary()))
+        one["hidden"] = pa.array([hidden_vectors(unit(values), layers, beam).astype(np.int64).tobytes()])
         return pa.table(one)
 
     def search(table: pa.Table) -> pa.Table:
@@ -187,7 +229,7 @@ def near_duplicate_vectors(
         nodes, copies = ([np.frombuffer(r[c], np.int64) for r in rows] for c in ("node", "copies"))
         values = [np.frombuffer(r["vectors"]).reshape(-1, r["length"]) for r in rows]
         layers = [np.frombuffer(x, np.int32).reshape(-1, 2 * DEGREE) for x in rows[0]["layers"]]
-        query, hit = links_between(unit(values[0]), layers, unit(values[-1]), least, beam, recall)
+        query, hit = links_between(unit(values[0]), layers, unit(values[-1]), least, beam, recall, np.frombuffer(rows[0]["hidden"], np.int64))
         if len(rows) == 1:
             query, hit = np.unique(np.sort(np.stack([query, hit]), axis=0)[:, query != hit], axis=1)
         sure = np.concatenate([exact_cosine(values[-1][q], values[0][h]) >= least for q, h in blocks_of(query, hit)] or [np.zeros(0, bool)])
@@ -199,7 +241,7 @@ def near_duplicate_vectors(
         root = local_roots(len(node), query, at)
         return pa.table({"node": node[linked], "n_links": n_links[linked].astype(np.int64), "root": node[root[linked]]})
 
-    graph = f"label {label}, length int, shard int, shards int, node binary, copies binary, vectors binary, layers array<binary>"
+    graph = f"label {label}, length int, shard int, shards int, node binary, copies binary, vectors binary, layers array<binary>, hidden binary"
     graphs = dealt.groupBy(*shard).applyInArrow(build, graph)
     other = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     pairs = written(graphs, "vector-graphs").withColumn("other", other)

@@ -21,6 +21,23 @@ def test_graph_search_finds_the_links():
     assert (found & want).sum() >= 0.98 * want.sum() > 1000
 
 
+def test_links_outside_a_large_group_are_found():
+    """Vectors cut off from the graph are found though a third of all vectors has very many links."""
+    rng = np.random.default_rng(4)
+    group = rng.standard_normal(32) + 0.02 * rng.standard_normal((1000, 32))
+    vectors = unit(np.concatenate([group, rng.standard_normal((2000, 32))])[rng.permutation(3000)])
+    single = np.flatnonzero((vectors @ vectors.T >= 0.93).sum(axis=1) == 1)
+    cut = single[1::2]
+    layers = [np.where(np.isin(x, cut), -1, x) for x in build_layers(vectors)]
+    for queries in (vectors, vectors[single]):  # the second has few links, or none without the cut vectors
+        want = queries @ vectors.T >= 0.93
+        for hidden in (None, np.array([], int)):  # compared one by one, or noticed by the audit
+            query, hit = links_between(vectors, layers, queries, 0.93, 64, 0.99, hidden)
+            found = np.zeros(want.shape, bool)
+            found[query, hit] = True
+            assert len(query) == found.sum() and (found == want)[:, single].all()
+
+
 def expected(rows: list[tuple]) -> dict[int, tuple[int, int]]:
     """Links and components by comparing all pairs."""
     usable = {}
