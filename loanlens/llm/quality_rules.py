@@ -1,9 +1,9 @@
 """Line-first cleaning: drop bad lines, then reject texts that lose too much.
 
-Every line is judged on its own:
+Every line is judged by three rules:
 
-* **punctuation** - prose lines hold a full sentence or end with a closing mark, and few of their words carry
-  stray symbols or repeated exclamation marks;
+* **punctuation** - prose lines hold a full sentence or end with a closing mark, where lines that wrap one
+  paragraph are read as one, and few of their words carry stray symbols or repeated exclamation marks;
 * **navigation** - separators such as ``|`` or ``>`` between many of the words;
 * **boilerplate** - licence, copyright, cookie or sign-up phrases.
 
@@ -21,15 +21,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Sentence-ending marks of Unicode besides those of ASCII, and the Tibetan ones.
+FULL_STOPS = (
+    "\u0589\u061d-\u061f\u06d4\u0700-\u0702\u07f9\u0837\u0839\u083d\u083e\u0964\u0965\u0f0d\u0f0e\u104a\u104b\u1362\u1367\u1368"
+    "\u166e\u1735\u1736\u17d4\u17d5\u1803\u1809\u1944\u1945\u1aa8-\u1aab\u1b5a\u1b5b\u1b5e\u1b5f\u1b7d\u1b7e\u1c3b\u1c3c\u1c7e\u1c7f"
+    "\u203c\u203d\u2047-\u2049\u2e2e\u2e3c\u2e53\u2e54\u3002\ua4ff\ua60e\ua60f\ua6f3\ua6f7\ua876\ua877\ua8ce\ua8cf\ua92f\ua9c8\ua9c9"
+    "\uaa5d-\uaa5f\uaaf0\uaaf1\uabeb\ufe52\ufe56\ufe57\uff01\uff0e\uff1f\uff61\U00010a56\U00010a57\U00010f55-\U00010f59"
+    "\U00010f86-\U00010f89\U00011047\U00011048\U000110be-\U000110c1\U00011141-\U00011143\U000111c5\U000111c6\U000111cd"
+    "\U000111de\U000111df\U00011238\U00011239\U0001123b\U0001123c\U000112a9\U0001144b\U0001144c\U000115c2\U000115c3"
+    "\U000115c9-\U000115d7\U00011641\U00011642\U0001173c-\U0001173e\U00011944\U00011946\U00011a42\U00011a43\U00011a9b"
+    "\U00011a9c\U00011c41\U00011c42\U00011ef7\U00011ef8\U00011f43\U00011f44\U00016a6e\U00016a6f\U00016af5\U00016b37"
+    "\U00016b38\U00016b44\U00016e98\U0001bc9f\U0001da88"
+)
 # Marks that may close a sentence, also inside quotation marks or brackets.
-CLOSING = tuple(".!?:;…。！？\"'”’»)]")
-SENTENCE_END = re.compile(r"\w[.!?]\s")
+CLOSING = tuple(".!?:;…\"'”’»)]“‘«›」』）】》〉：；؛")
+# Thai and Lao are written without full stops.
+SENTENCE_END = re.compile(rf"\w[.!?][\"'”’»)\]]*\s|[{FULL_STOPS}]|[\u0e01-\u0e2e\u0e81-\u0eae]")
 SYMBOLS = re.compile(rb"[#*$%&|<>]")
 CLUTTERED = re.compile(r"[#*$%&]{2,}|[!?]{2,}")
 SEPARATORS = re.compile(r"(?:^|\s)(?:[|>»›•·/\\-]+)(?=\s|$)")
 BOILERPLATE = re.compile(
-    r"all rights reserved|copyright|©|licensed under|terms of (?:use|service)|privacy policy"
-    r"|cookie|subscribe|sign up|log ?in\b|newsletter|javascript|click here|read more",
+    r"all rights reserved|(?:copyright|©|\(c\)) *(?:©|\(c\)|by\b|\d{4})|^\W*(?:copyright\b|©)|licensed under|terms of (?:use|service)"
+    r"|(?:our|the|this|site's|see|read) privacy policy|^\W*privacy policy"
+    r"|(?:we|sites?|pages?) uses? (?:\w+ )?cookies|(?:accept|enable|allow|use of) (?:\w+ )?cookies|cookie (?:policy|settings|preferences|notice)"
+    r"|subscribe (?:to (?:our|this)|now|today|here)|^\W*(?:subscribe|sign up|log ?in)\b|sign up (?:for (?:our|free)|now|today|here)"
+    r"|(?:please|must|to) log ?in\b|log ?in (?:or|to your)\b|(?:our|free) (?:\w+ )?newsletter"
+    r"|(?:enable|requires?|activate) javascript|javascript (?:is |must be |to be )?(?:disabled|required|enabled)"
+    r"|click here|^\W*read more\b|read more\W*$",
     re.IGNORECASE,
 )
 FIELDS = {
@@ -59,15 +77,44 @@ def repeated_words(words: list[bytes], window: int = 5) -> int:
     return covered
 
 
-def line_fails(line: str, n_words: int) -> bool:
+def holds_sentence(text: str) -> bool:
+    return text.rstrip().endswith(CLOSING) or bool(SENTENCE_END.search(text))
+
+
+def punctuated_lines(lines: list[str]) -> list[bool]:
+    """For every line whether it is part of a punctuated text.
+
+    A line that stops within a sentence goes on in the next one, unless a blank line follows or
+    it is under half as long as is usual between blank lines, as titles and menu entries are.
+    """
+    good = [holds_sentence(line) for line in lines]
+    if all(good):
+        return good
+    start = 0
+    for end in range(len(lines) + 1):
+        if end < len(lines) and lines[end].strip():
+            continue
+        if not all(good[start:end]):
+            sizes = [len(line) for line in lines[start:end]]
+            usual = sorted(sizes)[len(sizes) // 2]
+            for i in range(end - 2, start - 1, -1):
+                good[i] = good[i] or (good[i + 1] and 2 * sizes[i - start] >= usual)
+            for i in range(start + 1, end):  # the last words of a sentence that began further up
+                before = lines[i - 1].rstrip()
+                good[i] = good[i] or (good[i - 1] and not before.endswith(CLOSING) and 2 * sizes[i - 1 - start] >= usual)
+        start = end + 1
+    return good
+
+
+def line_fails(line: str, n_words: int, punctuated: bool) -> bool:
     """Whether a line with words fails the punctuation, navigation or boilerplate rule."""
-    if not line.rstrip().endswith(CLOSING) and not SENTENCE_END.search(line):
+    if not punctuated:
         return True
     if 3 * len(CLUTTERED.findall(line)) > n_words:
         return True
     if 4 * len(SEPARATORS.findall(line)) > n_words:
         return True
-    return bool(BOILERPLATE.search(line)) and n_words <= 30
+    return n_words <= 30 and bool(BOILERPLATE.search(line))
 
 
 def judge(text: str, most_lost: float) -> tuple:
@@ -76,12 +123,13 @@ def judge(text: str, most_lost: float) -> tuple:
     n_words = len(words)
     word_chars = len(b"".join(words).decode("utf-8", "surrogatepass"))
     seen, dup_lines, lost, good = set(), 0, 0, []
-    for line in text.split("\n"):
+    lines = text.split("\n")
+    for line, punctuated in zip(lines, punctuated_lines(lines)):
         n = len(line.encode("utf-8", "surrogatepass").split())
         if n:
             dup_lines += line in seen
             seen.add(line)
-            if line_fails(line, n):
+            if line_fails(line, n, punctuated):
                 lost += n
                 continue
         good.append(line)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 from collections import Counter
 
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loanlens.llm.quality_model import fit_quality, score_quality, with_statistics
-from loanlens.llm.quality_rules import apply_rules, clean_documents, repeated_words
+from loanlens.llm.quality_rules import apply_rules, clean_documents, judge, repeated_words
 
 PROSE = "The river rose in spring. People moved their boats to the upper bank, as they did every year."
 
@@ -58,6 +59,20 @@ def test_repeated_words(words):
     assert repeated_words(words) == len({i + j for i, r in enumerate(runs) if counts[r] > 1 for j in range(5)})
 
 
+def test_clean_texts_lose_nothing():
+    wrapped = "\n".join(textwrap.wrap("The river, which had been low all winter, rose in spring and reached the upper bank before anybody had moved the boats. " * 2, 40))
+    for text in [
+        "नदी वसंत में बढ़ गई और लोग अपनी नावें ऊपर ले गए।\nयह हर साल होता है।",
+        "دریا بہار میں چڑھ گیا اور لوگ اپنی کشتیاں اوپر لے گئے۔\nیہ ہر سال ہوتا ہے۔",
+        "Գետը գարնանը բարձրացավ և մարդիկ իրենց նավակները տեղափոխեցին վերև։\nԱյդպես է ամեն տարի։",
+        wrapped,
+        PROSE + "\nShe baked a cookie for the judge.\nThe law of copyright is old.\nHe wanted to read more books.",
+    ]:
+        assert judge(text, 0.5)[-1] == text
+    assert judge(wrapped + "\n\nHome News Sport\n\nWe use cookies.\nCopyright 2020 The Site.", 0.5)[-1] == wrapped + "\n\n"
+    assert judge("Home\n" + wrapped, 0.5)[-1] == wrapped
+
+
 def test_rules(spark):
     texts = {
         1: PROSE,
