@@ -12,6 +12,9 @@ Each module holds one operator on Spark DataFrames:
 * :mod:`html_text` - main text of web pages by composite text density
 * :mod:`embeddings` - near-duplicate vectors by small-world graphs
 * :mod:`url_filter` - exact allow and block lists held in Bloom filter cascades
+* :mod:`filter_audit` - what filters remove after each other, in every order
+* :mod:`source_divergence` - how differently the sources of a language use words
+* :mod:`exact_index` - exact duplicates by an index that texts can join and leave
 
 :mod:`jobs` runs each operator on the delivered tables. Nothing outside this
 package imports it.

@@ -12,13 +12,35 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import embeddings, html_text, mixing, packing, quality_model, quality_rules, sharding, simhash, suffixes, url_filter
+from loanlens.llm import (
+    embeddings,
+    exact_index,
+    filter_audit,
+    html_text,
+    mixing,
+    packing,
+    quality_model,
+    quality_rules,
+    sharding,
+    simhash,
+    source_divergence,
+    suffixes,
+    url_filter,
+)
 from loanlens.llm.tables import written
 from loanlens.sources.files import read_table
 
 # Hosts and paths with a fixed verdict; the longest that fits a URL decides.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
+# Failure conditions of the audited text filters; E is a text that a smaller id has too.
+TEXT_FILTERS = {
+    "A": "n_words < 50",
+    "B": "100 * n_distinct < 65 * n_words",
+    "C": "100 * n_capitals > 5 * n_chars",
+    "D": "n_symbols > 0",
+}
+
 
 def token_ranks() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -98,3 +120,27 @@ def group_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of the URL lists for every web page."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
+
+
+def audit_text_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove per source, in every order, and what labelled documents go with it."""
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good_lost"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic_lost")
+    )
+    counts = filter_audit.text_counts(read_table(spark, tables_dir, "documents")).join(labels, "doc_id", "left")
+    counts = counts.fillna(0, ["good_lost", "toxic_lost"]).withColumnRenamed("source", "part")
+    docs = written(counts.withColumn("row", F.monotonically_increasing_id()), "text-counts")
+    failing = {name: docs.where(condition) for name, condition in TEXT_FILTERS.items()}
+    failing["E"] = filter_audit.repeated_texts(docs)
+    return filter_audit.audit_filters(docs, failing, "part", ["good_lost", "toxic_lost"], "row")
+
+
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and their typical terms."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"), least_docs=30, top=50)
+
+
+def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of equal texts of every document; the greatest ``doc_id`` stays."""
+    found = exact_index.exact_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

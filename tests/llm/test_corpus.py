@@ -13,7 +13,7 @@ JOBS = {
     jobs.mix_documents: "documents", jobs.pack_documents: "documents", jobs.shard_documents: "documents",
     jobs.group_near_documents: "documents", jobs.remove_repeated_passages: "documents", jobs.score_documents: "documents",
     jobs.apply_quality_rules: "documents", jobs.extract_pages: "pages", jobs.group_near_vectors: "embeddings",
-    jobs.judge_pages: "pages",
+    jobs.judge_pages: "pages", jobs.find_exact_duplicates: "documents",
 }
 
 
