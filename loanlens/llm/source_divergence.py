@@ -110,12 +110,16 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def source_terms(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term`` with the documents that hold it and its occurrences."""
+    """``lang``, ``source``, ``term`` with the documents that hold it and its occurrences.
+
+    Rows of one term lie together, also for what follows. Tasks have added up their own
+    terms already, so nothing is lost by dealing rows before the groups are formed.
+    """
     empty = lambda c: F.coalesce(c, F.lit("")).alias(c)
     copies = docs.select(empty("lang"), empty("source"), empty("text").cast("binary").alias("text")).mapInArrow(collapse, COPIES_SCHEMA)
     together = copies.repartition("lang", "digest").sortWithinPartitions("lang", "digest")
     counted = together.mapInArrow(count_terms, TERMS_SCHEMA)
-    return counted.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"))
+    return counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -156,17 +160,17 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50) -> D
     whose share in the source exceeds that in the language most. Null languages, sources
     and texts count as empty; an empty table gives an empty result.
     """
-    counted = written(source_terms(docs), "source-terms")
     term = Window.partitionBy("lang", "term")
-    kept = written(
-        counted.where("term is not null")
+    counted = written(
+        source_terms(docs)
         .withColumns({
             "in_docs": F.sum("docs").over(term), "lang_count": F.sum("count").over(term),
             "first": (F.col("source") == F.min("source").over(term)).cast("long"),
         })
-        .where(F.col("in_docs") >= least_docs),
-        "kept-terms",
+        .where((F.col("in_docs") >= least_docs) | F.col("term").isNull()),
+        "source-terms",
     )
+    kept = counted.where("term is not null")
     lang = Window.partitionBy("lang")
     sums = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.sum("first").alias("first"))
     groups = counted.where("term is null").select("lang", "source").join(sums, ["lang", "source"], "left").fillna(0, ["total", "first"])
