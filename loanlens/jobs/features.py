@@ -131,6 +131,11 @@ def vintage_default_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.vintage_default_curves(_featured(spark, tables_dir, through=None))
 
 
+def competing_risk_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each vintage defaulted or prepaid by loan age, running loans counted as long as observed."""
+    return reports.competing_risk_incidence(_featured(spark, tables_dir, through=None))
+
+
 def balance_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's change in outstanding balance: new loans, amortisation, exits, missing reports."""
     return reports.balance_rollforward(_featured(spark, tables_dir, "ZERO_BALANCE_CODE"))

@@ -26,6 +26,7 @@ from loanlens.functions.months import parse_month
 from loanlens.jobs import tables
 from loanlens.operators.dedupe import one_row_per_loan
 from loanlens.operators.quality import same_rows
+from loanlens.plans import history
 from loanlens.plans import origination as loan_plan
 from loanlens.plans import performance as panel_plan
 from loanlens.plans.upsert import PanelStore, load_in_batches
@@ -275,3 +276,12 @@ def incremental_panel_upsert(spark: SparkSession, tables_dir: str, unit: str = "
     deliveries = tables.performance(spark, tables_dir)
     store = PanelStore(spark, output_path(spark, "panel_store"), deliveries.schema)
     return load_in_batches(store, deliveries, unit).read()
+
+
+def panel_row_history(spark: SparkSession, tables_dir: str, known_at: str = "2024-12-31") -> DataFrame:
+    """Every delivered version of each loan-month with the time it was valid. The panel
+    as known at the start of the day ``known_at`` is written beside the history."""
+    root = output_path(spark, "panel_history")
+    versions = write_parquet(history.row_history(tables.performance(spark, tables_dir)), f"{root}/versions")
+    write_parquet(history.as_known_at(versions, F.lit(known_at).cast("timestamp")), f"{root}/known_{known_at}")
+    return versions

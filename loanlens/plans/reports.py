@@ -79,6 +79,39 @@ def vintage_default_curves(featured: DataFrame) -> DataFrame:
     )
 
 
+def competing_risk_incidence(featured: DataFrame) -> DataFrame:
+    """Share of each vintage defaulted, prepaid and remaining by each loan age.
+
+    Loans still running count as at risk up to their last reported age only, so young
+    vintages are not understated. A loan ends at its first default event or prepayment; a
+    default of the same age goes first. The estimates run over the table of ages per
+    vintage, which is as long as a loan's term.
+    """
+    age, event = F.col("LOAN_AGE"), F.col(EVENT) == 1
+    ends = featured.where(age.isNotNull()).groupBy(VINTAGE, KEY).agg(
+        F.min(F.when(event, age)).alias("_default"),
+        F.min(F.when(exit_code("ZERO_BALANCE_CODE") == PREPAID_EXIT_CODE, age)).alias("_prepaid"),
+        F.max(age).alias("_last"),
+    )
+    defaulted = F.col("_default") <= F.coalesce("_prepaid", "_default")
+    ages = ends.groupBy(VINTAGE, F.coalesce(F.least("_default", "_prepaid"), "_last").cast("int").alias("AGE")).agg(
+        F.count(F.lit(1)).alias("_loans"),
+        F.count_if(defaulted).alias("DEFAULTS"),
+        F.count_if(F.col("_prepaid").isNotNull() & ~F.coalesce(defaulted, F.lit(False))).alias("PREPAYMENTS"),
+    )
+    by_age = Window.partitionBy(VINTAGE).orderBy("AGE")
+    so_far = by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = F.sum("_loans").over(by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    leaving = (F.col("DEFAULTS") + F.col("PREPAYMENTS")) / F.col("AT_RISK")
+    curve = ages.withColumn("AT_RISK", at_risk).withColumn("REMAINING", F.product(1 - leaving).over(so_far))
+    before = F.coalesce(F.lag("REMAINING").over(by_age), F.lit(1.0))
+    return curve.withColumn("_before", before).select(
+        VINTAGE, "AGE", "AT_RISK", "DEFAULTS", "PREPAYMENTS", "REMAINING",
+        F.sum(F.col("DEFAULTS") / F.col("AT_RISK") * F.col("_before")).over(so_far).alias("CUM_DEFAULT"),
+        F.sum(F.col("PREPAYMENTS") / F.col("AT_RISK") * F.col("_before")).over(so_far).alias("CUM_PREPAID"),
+    )
+
+
 def roll_rate_matrix(featured: DataFrame) -> DataFrame:
     """Transitions between delinquency buckets from one calendar month to the next.
 
