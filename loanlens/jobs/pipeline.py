@@ -29,7 +29,7 @@ from loanlens.operators.quality import same_rows
 from loanlens.plans import history
 from loanlens.plans import origination as loan_plan
 from loanlens.plans import performance as panel_plan
-from loanlens.plans.upsert import PanelStore, load_in_batches
+from loanlens.plans.upsert import StoredPanel, load_new_batches
 from loanlens.session import output_path
 from loanlens.sources.files import write_parquet, write_stage_csv
 from loanlens.sources.quarantine import origination_rules, performance_rules, split_valid
@@ -271,11 +271,11 @@ def decode_exit_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_panel_upsert(spark: SparkSession, tables_dir: str, unit: str = "year") -> DataFrame:
-    """Merge performance deliveries batch by batch (delivery year by default) into
+    """Merge the batches of performance deliveries (by delivery year, or ``month``) into
     a stored panel with one current row per loan and month text."""
     deliveries = tables.performance(spark, tables_dir)
-    store = PanelStore(spark, output_path(spark, "panel_store"), deliveries.schema)
-    return load_in_batches(store, deliveries, unit).read()
+    store = StoredPanel(spark, output_path(spark, "panel_store"), deliveries.schema)
+    return load_new_batches(store, deliveries, unit).read()
 
 
 def panel_row_history(spark: SparkSession, tables_dir: str, known_at: str = "2024-12-31") -> DataFrame:

@@ -1,26 +1,18 @@
 """A stored panel holding one current row per loan and reporting month.
 
-Deliveries are merged batch by batch: the batch and the stored rows of the months
-it touches are reduced to the latest row per (loan, month) with the same
-partially aggregated ``max`` over an ordering struct used by the panel cut
-(latest delivery first, then the greater columns in table order). The reduction
-is associative, commutative and idempotent, so the stored table does not depend
-on how deliveries are split into batches or in which order they arrive, and
-replaying a batch after a failure changes nothing.
-
-Layout: ``data/VERSION=<id>/MONTHLY_REPORTING_PERIOD=<month>``. A merge writes the
-months that its batch touches to a new version and then adds one small record to the
-log, naming the version, its months and the batch. A month is read from the last
-version logged for it. A merge that stops before its record changes nothing, so a
-restarted load repeats that batch from intact rows and skips those with a record.
-Nothing is deleted; superseded versions can be removed while no load is running.
+Two Parquet tables lie under one folder. ``panel`` has a partition per reporting month with
+the current rows. ``deliveries`` has a partition per applied batch with the rows as they
+came; it is the record of what was applied, and a month can always be rebuilt from it.
+
+A load first rewrites the months that its new batches touch, then adds these batches to
+``deliveries``. Both steps overwrite whole partitions and give the same result when
+repeated, so a load that was stopped at any point is simply started again. The current row
+is the greatest by delivery time and then by the columns in table order, which depends
+neither on how deliveries are split into batches nor on their order.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +21,8 @@ from pyspark.sql import types as T
 from loanlens.catalog import DELIVERED_AT, KEY, PERIOD
 from loanlens.operators.dedupe import latest_per_key
 
-LOG_SCHEMA = "SEQ long, VERSION string, MONTHS array<string>, BATCH_ID string"
+BATCH = "BATCH"
+BATCH_FORMATS = {"year": "yyyy", "month": "yyyy-MM"}
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
@@ -38,86 +31,64 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, [KEY, PERIOD], [DELIVERED_AT])
 
 
-class PanelStore:
-    """Current-row panel stored under ``root`` with a log of applied batches."""
+def write_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions of ``column`` that ``rows`` holds; others stay. Each task writes
+    few partitions, and adaptive execution splits a very large one over several."""
+    out = rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out.partitionBy(column).parquet(path)
+
+
+class StoredPanel:
+    """Current rows and applied batches under ``root``; ``schema`` is that of delivered rows."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.panel_path, self.deliveries_path = f"{root}/panel", f"{root}/deliveries"
         self.schema = schema
 
-    def log(self) -> DataFrame:
-        """One record per merge (empty before the first)."""
+    def _stored(self, path: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/log")
+            return self.spark.read.schema(schema).parquet(path).select(*schema.names)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+            return self.spark.createDataFrame([], schema)
 
     def read(self) -> DataFrame:
-        """The stored rows (empty before the first merge), columns in table order."""
-        latest = self.log().select("SEQ", "VERSION", F.explode("MONTHS").alias("m")).groupBy("m").agg(F.max_by("VERSION", "SEQ").alias("v"))
-        # One folder per month: the list is as long as the calendar.
-        folders = [f"{r.v}/{r.m}" for r in latest.collect()]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        stored = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("VERSION", T.StringType())]))
-        rows = stored.parquet(f"{self.root}/data").where(F.concat_ws("/", "VERSION", PERIOD).isin(folders))
-        return rows.select(*self.schema.names)
-
-    def is_applied(self, batch_id: str) -> bool:
-        return not self.log().where(F.col("BATCH_ID") == batch_id).isEmpty()
-
-    def merge(self, batch: DataFrame, batch_id: str | None = None) -> None:
-        """Merge one batch of delivered rows; a batch that the log names is skipped."""
-        if batch_id is not None and self.is_applied(batch_id):
-            return
-        version = uuid.uuid4().hex
-        months = self.write_version(batch.select(*self.schema.names), version)
-        self.commit(version, months, batch_id)
-
-    def write_version(self, batch: DataFrame, version: str) -> list[str]:
-        """Write the months that the batch touches, merged with their stored rows."""
-        months = [r[0] for r in batch.select(PERIOD).distinct().collect()]
-        current = self.read().where(F.col(PERIOD).isin(months))
-        # Rebalanced on the month: each task writes one or two month folders, and
-        # adaptive execution splits a very large month into several tasks.
-        merged = latest_rows(current.unionByName(batch)).hint("rebalance", PERIOD)
-        merged.write.partitionBy(PERIOD).parquet(f"{self.root}/data/VERSION={version}")
+        """The current rows (none before the first load), columns in table order."""
+        return self._stored(self.panel_path, self.schema)
+
+    def deliveries(self) -> DataFrame:
+        """Rows of all applied batches, with their ``BATCH``."""
+        return self._stored(self.deliveries_path, T.StructType([*self.schema.fields, T.StructField(BATCH, T.StringType())]))
+
+    def update_months(self, rows: DataFrame) -> list[str]:
+        """Rewrite the months that ``rows`` touch; returns them. Their list is as long as the calendar."""
+        months = [r[0] for r in rows.select(PERIOD).distinct().collect()]
+        known = self.deliveries().where(F.col(PERIOD).isin(months)).select(*self.schema.names)
+        write_partitions(latest_rows(known.unionByName(rows.select(*self.schema.names))), self.panel_path, PERIOD)
         return months
 
-    def commit(self, version: str, months: list[str], batch_id: str | None) -> None:
-        """Make a written version current and record its batch, in one record."""
-        last = self.log().agg(F.max("SEQ")).first()[0] or 0
-        record = self.spark.createDataFrame([(last + 1, version, months, batch_id)], LOG_SCHEMA)
-        record.coalesce(1).write.mode("append").json(f"{self.root}/log")
-
-    def mark_applied(self, batch_id: str) -> None:
-        """Record a batch whose rows were merged before, without a new version."""
-        self.commit("", [], batch_id)
-
-
-def delivery_batches(deliveries: DataFrame, unit: str = "year") -> list[str]:
-    """Batch ids in delivery order: the delivery year (or ``month``) of the rows.
+    def record(self, batches: DataFrame) -> None:
+        """Store delivered rows under their ``BATCH``, which marks the batches as applied."""
+        write_partitions(batches.select(*self.schema.names, BATCH), self.deliveries_path, BATCH)
 
-    The list is bounded by the calendar, not by the data volume.
-    """
-    fmt = "yyyy" if unit == "year" else "yyyy-MM"
-    ids = deliveries.select(F.date_format(DELIVERED_AT, fmt).alias("b")).distinct().orderBy("b").collect()
-    return [r.b for r in ids]
+    def apply(self, batches: DataFrame) -> None:
+        """Merge delivered rows with a ``BATCH`` column, all batches in one pass."""
+        self.update_months(batches)
+        self.record(batches)
 
 
-def batch_rows(deliveries: DataFrame, batch_id: str, unit: str = "year") -> DataFrame:
-    """Rows delivered in the batch's year or month: a range of delivery times, which
-    the Parquet scan uses to skip what lies outside."""
-    start = F.to_timestamp(F.lit(batch_id if unit == "month" else f"{batch_id}-01"), "yyyy-MM")
-    end = start + F.expr(f"INTERVAL 1 {unit}")
-    return deliveries.where((F.col(DELIVERED_AT) >= start) & (F.col(DELIVERED_AT) < end))
+def with_batch(deliveries: DataFrame, unit: str = "year") -> DataFrame:
+    """Add the ``BATCH`` of each row: the ``year`` or ``month`` of its delivery."""
+    return deliveries.withColumn(BATCH, F.date_format(DELIVERED_AT, BATCH_FORMATS[unit]))
 
 
-def load_in_batches(store: PanelStore, deliveries: DataFrame, unit: str = "year", batch_ids: Sequence[str] | None = None) -> PanelStore:
-    """Merge ``deliveries`` batch by batch in delivery order, skipping applied batches."""
-    for batch_id in batch_ids if batch_ids is not None else delivery_batches(deliveries, unit):
-        store.merge(batch_rows(deliveries, batch_id, unit), batch_id)
+def load_new_batches(store: StoredPanel, deliveries: DataFrame, unit: str = "year") -> StoredPanel:
+    """Apply the batches of ``deliveries`` that ``store`` does not hold yet."""
+    applied = [r[0] for r in store.deliveries().select(BATCH).distinct().collect()]
+    batches = with_batch(deliveries, unit)
+    new = batches.where(~F.col(BATCH).isin(applied)) if applied else batches
+    if not new.isEmpty():
+        store.apply(new)
     return store

@@ -1,22 +1,20 @@
 """Streaming ingestion of performance deliveries.
 
-Delivered Parquet files landing in a folder are read as a stream, in
-micro-batches. Each micro-batch is merged into a :class:`PanelStore` (one current
-row per loan and month, latest delivery winning), and optionally the loan counts
-by month and status are recomputed for the months the batch touched and
-rewritten in a results table.
-
-Late rows (delivered long after their month) are merged like any other row:
-there is no watermark, because a restatement can arrive at any time and must
-never be dropped. The state is the stored panel itself, so it lives in files and
-grows with the data rather than in executor memory. The stream's checkpoint
-records which files were processed; a restarted stream resumes after the last
-committed micro-batch, and replaying a micro-batch is harmless because merges
-are idempotent and each applied batch is marked.
+Delivered Parquet files landing in a folder are read as a stream. Each micro-batch is
+applied to a :class:`StoredPanel` (one current row per loan and month, latest delivery
+winning), and optionally the loan counts by month and status are recomputed for the months
+that it touched.
+
+Late rows are applied like any others: there is no watermark, because a restatement can
+arrive at any time and must never be dropped. The state is the stored panel, so it grows in
+files rather than in executor memory. The stream's checkpoint records which files were
+processed; a micro-batch that is repeated after a stop gives the same tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.catalog import PERIOD
 from loanlens.functions.months import parse_month
-from loanlens.plans.upsert import PanelStore
+from loanlens.plans.upsert import BATCH, StoredPanel, write_partitions
 
 STREAM_COLUMNS = (
     "LOAN_SEQUENCE_NUMBER",
@@ -53,33 +51,18 @@ def read_status_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     )
 
 
-class PanelIngest:
-    """Micro-batch handler: merge into the store, then refresh touched counts."""
-
-    def __init__(self, store: PanelStore, counts_path: str | None = None, name: str = "stream"):
-        self.store = store
-        self.counts_path = counts_path
-        self.name = name
+def panel_ingest(store: StoredPanel, counts_path: str | None = None) -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler: apply the batch, and refresh the counts of the months it touched."""
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch_id = f"{self.name}-{epoch_id}"
-        if self.store.is_applied(batch_id):
+    def ingest(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
             return
-        touched = batch.select(PERIOD).distinct()
-        if self.counts_path is None:
-            self.store.merge(batch, batch_id)
-            return
-        self.store.merge(batch)
-        current = self.store.read().join(touched, PERIOD, "left_semi")
-        (
-            status_counts(current)
-            .repartition(PERIOD)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PERIOD)
-            .parquet(self.counts_path)
-        )
-        self.store.mark_applied(batch_id)
+        months = store.update_months(batch)
+        if counts_path is not None:
+            write_partitions(status_counts(store.read().where(F.col(PERIOD).isin(months))), counts_path, PERIOD)
+        store.record(batch.withColumn(BATCH, F.lit(f"stream-{epoch_id}")))
+
+    return ingest
 
 
 def start_panel_ingest(
@@ -108,7 +91,7 @@ def start_panel_ingest(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing_dir).select(*columns)
     stored = T.StructType([schema[c] for c in columns])
-    handler = PanelIngest(PanelStore(spark, store_root, stored), counts_path, name="stream")
+    handler = panel_ingest(StoredPanel(spark, store_root, stored), counts_path)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -116,4 +99,4 @@ def start_panel_ingest(
 
 def stored_panel(spark: SparkSession, store_root: str, schema: T.StructType, columns=STREAM_COLUMNS) -> DataFrame:
     """The current rows held by a stream's store."""
-    return PanelStore(spark, store_root, T.StructType([schema[c] for c in columns])).read().select(*columns)
+    return StoredPanel(spark, store_root, T.StructType([schema[c] for c in columns])).read()

@@ -13,7 +13,7 @@ from helpers import LOAN_SCHEMA, loans, panel
 from loanlens.catalog import ORIGINATION_COLUMNS, PERFORMANCE_COLUMNS
 from loanlens.jobs import features, tables
 from loanlens.plans import behavioral as beh
-from loanlens.plans.upsert import PanelStore, batch_rows, latest_rows, load_in_batches
+from loanlens.plans.upsert import BATCH, StoredPanel, latest_rows, load_new_batches, with_batch
 from loanlens.sources.files import read_origination_files, read_performance_files, read_stage_csv, write_pipe_files, write_stage_csv
 from loanlens.sources.quarantine import origination_rules, split_valid
 from loanlens.sources.typed import load_origination, load_performance
@@ -82,46 +82,41 @@ def test_quarantine_lists_every_broken_rule(spark):
     ]
 
 
-def test_panel_store_ignores_batch_split_and_replays(spark):
-    deliveries = tables.performance(spark, data_dir("sf0.001"))
-    expected = sorted(latest_rows(deliveries).collect(), key=str)
-    by_year = load_in_batches(PanelStore(spark, _tmp(), deliveries.schema), deliveries, "year")
-    assert sorted(by_year.read().collect(), key=str) == expected
-    # Reverse order, a different split, and one batch applied twice.
-    store = PanelStore(spark, _tmp(), deliveries.schema)
-    years = [r.y for r in deliveries.select(F.date_format("DELIVERED_AT", "yyyy").alias("y")).distinct().collect()]
-    for year in sorted(years, reverse=True):
-        store.merge(batch_rows(deliveries, year), f"y{year}")
-    store.merge(batch_rows(deliveries, years[0]), None)
-    assert sorted(store.read().collect(), key=str) == expected
-
-
-def test_panel_store_survives_a_stop_at_any_point(spark):
+def _rows(df):
+    return sorted(df.collect(), key=str)
+
+
+def test_stored_panel_ignores_batch_split_and_repeats(spark):
     deliveries = tables.performance(spark, data_dir("sf0.001"))
-    expected = sorted(latest_rows(deliveries).collect(), key=str)
-    years = [r.y for r in deliveries.select(F.date_format("DELIVERED_AT", "yyyy").alias("y")).distinct().orderBy("y").collect()]
-    root = _tmp()
-    store = load_in_batches(PanelStore(spark, root, deliveries.schema), deliveries, batch_ids=years[:3])
-    before = sorted(store.read().collect(), key=str)
-    # Stopped after the months were written and before they were made current.
-    store.write_version(batch_rows(deliveries, years[3]), "stopped")
-    assert sorted(store.read().collect(), key=str) == before
-    # Stopped while months were being written: some folders only.
-    some = batch_rows(deliveries, years[4]).where("MONTHLY_REPORTING_PERIOD LIKE '%1'")
-    store.write_version(some, "half")
-    again = load_in_batches(PanelStore(spark, root, deliveries.schema), deliveries)
-    assert sorted(again.read().collect(), key=str) == expected
-    assert again.log().count() == len(years)
-
-
-def test_one_batch_reads_a_range_of_delivery_times(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    expected = _rows(latest_rows(deliveries))
+    store = load_new_batches(StoredPanel(spark, _tmp(), deliveries.schema), deliveries, "month")
+    assert _rows(store.read()) == expected
+    # In reverse order, and with one batch applied twice.
+    store = StoredPanel(spark, _tmp(), deliveries.schema)
+    batches = with_batch(deliveries)
+    for years in ("BATCH >= '2020'", "BATCH BETWEEN '2010' AND '2019'", "BATCH < '2010'", "BATCH = '2015'"):
+        store.apply(batches.where(years))
+    assert _rows(store.read()) == expected
+    assert store.deliveries().count() == deliveries.count()
+
+
+def test_a_stopped_load_is_completed_by_the_next(spark):
     deliveries = tables.performance(spark, data_dir("sf0.001"))
-    for unit, batch in (("year", "2019"), ("month", "2019-03")):
-        rows = batch_rows(deliveries, batch, unit)
-        assert "GreaterThanOrEqual(DELIVERED_AT" in _plan(rows) and "LessThan(DELIVERED_AT" in _plan(rows)
-        fmt = "yyyy" if unit == "year" else "yyyy-MM"
-        assert rows.count() == deliveries.where(F.date_format("DELIVERED_AT", fmt) == batch).count()
+    expected = _rows(latest_rows(deliveries))
+    batches = with_batch(deliveries)
+    store = StoredPanel(spark, _tmp(), deliveries.schema)
+    store.apply(batches.where("BATCH < '2012'"))
+    # Stopped while months were rewritten, and before the batch was recorded.
+    store.update_months(batches.where("BATCH = '2012' AND MONTHLY_REPORTING_PERIOD LIKE '%1'"))
+    # Stopped after one of two batches was recorded.
+    store.update_months(batches.where("BATCH IN ('2013', '2014')"))
+    store.record(batches.where("BATCH = '2013'"))
+    load_new_batches(store, deliveries)
+    assert _rows(store.read()) == expected
+    assert store.deliveries().count() == deliveries.count()
+    # Nothing is left to do, so no month is written again.
+    files = set(store.read().inputFiles())
+    assert set(load_new_batches(store, deliveries).read().inputFiles()) == files
 
 
 def test_prefix_cut_equals_full_cut(spark):
@@ -167,9 +162,9 @@ def test_stream_in_byte_sized_batches_equals_batch_cut(spark):
 
     deliveries = tables.performance(spark, data_dir("sf0.001"))
     landing = _tmp() + "/landing"
-    years = sorted(r.y for r in deliveries.select(F.date_format("DELIVERED_AT", "yyyy").alias("y")).distinct().collect())
-    for year in years:
-        batch_rows(deliveries, year).write.mode("append").parquet(landing)
+    batches = with_batch(deliveries)
+    for year in sorted(r[0] for r in batches.select(BATCH).distinct().collect()):
+        batches.where(F.col(BATCH) == year).drop(BATCH).write.mode("append").parquet(landing)
     store = _tmp()
     start_panel_ingest(spark, landing, deliveries.schema, store, _tmp(), bytes_per_batch=64 * 1024).awaitTermination()
     cols = ["LOAN_SEQUENCE_NUMBER", "MONTHLY_REPORTING_PERIOD", "DELIVERED_AT", "CURRENT_ACTUAL_UPB"]
