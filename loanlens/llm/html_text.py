@@ -1,9 +1,9 @@
 """Main text of web pages by composite text density.
 
-Menus, headers, footers, sidebars, scripts, styles and hidden parts are left out while
-the page is parsed. So are forms and parts whose names speak of notices, adverts, comments
-and the like, unless they hold most of the text: then the name belongs to a wrapper of
-the article. Every other element gets a density:
+Menus, footers, sidebars, scripts, styles and hidden parts are left out while the page is
+parsed. So are headers, unless they belong to an article or hold the page's only main
+heading. So are forms and parts whose names speak of notices, adverts, comments and the
+like, unless they hold most of the text: then the name belongs to a wrapper of the article. Every other element gets a density:
 its characters per tag, lowered where links hold much of the text. The element whose
 children's densities add up to the most holds the article; it is widened to the
 highest element around it that is at least as dense as the body, so that headings
@@ -13,8 +13,10 @@ beside the paragraphs stay in. Other parts of the article beside that element ar
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from html import unescape
 from html.parser import HTMLParser
 from math import e, log
 
@@ -28,13 +30,13 @@ INLINE = frozenset(
     " strong sub sup time tt u var wbr".split()
 )
 LEFT_OUT = frozenset(
-    "aside button canvas dialog footer head header iframe menu nav noscript object script select style svg template"
+    "aside button canvas dialog footer head iframe menu nav noscript object script select style svg template"
     " textarea".split()
 )
 # Words in class, id or role that mark a part of the page as no article text, if the article is elsewhere.
 MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
-    " cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup"
+    " cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice pagination popup"
     " promo related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 # Elements that end when one of their kind begins.
@@ -44,16 +46,20 @@ SIBLINGS = {
 }
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SCOPES = frozenset("table ul ol dl article section div form body html".split())
+# Deeper elements become siblings, as in browsers; no real page nests so far.
+DEEPEST = 256
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "skipped", "marked", "comments", "density", "child_sum")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "skipped", "marked", "comments", "density", "child_sum", "depth", "in_article")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool, marked: bool = False, comments: bool = False):
         self.tag, self.parent, self.skipped, self.marked, self.comments = tag, parent, skipped, marked, comments
         self.parts: list[str | Element] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.child_sum = 0.0
+        self.depth = parent.depth + 1 if parent else 0
+        self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
 
 
 class Page(HTMLParser):
@@ -64,8 +70,12 @@ class Page(HTMLParser):
         self.root = self.at = Element("html", None, False)
         self.body = self.root
         self.elements = [self.root]
-        self.feed(html)
+        self.headers: list[Element] = []
+        self.open: Counter[str] = Counter()
+        end = html.rfind(">") + 1
+        self.feed(html[:end])
         self.close()
+        self.handle_data(unescape(html[end:]))  # no tag can end here
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -77,26 +87,42 @@ class Page(HTMLParser):
                 self.at.parts.append(" ")
             return
         skipped = self.at.skipped or tag in LEFT_OUT or hidden(attrs)
-        names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()]
-        marked = tag == "form" or any(not MARKS.isdisjoint(re.split(r"[^a-z]+", n)) for n in names)
+        # Headings have ids made from their text.
+        naming = ("class", "id", "role") if tag not in HEADINGS and tag != "p" else ("class",) if tag == "p" else ()
+        names = [n for k, v in attrs if k in naming and v for n in v.lower().split()]
+        words = {word for n in names for word in re.split(r"[^a-z]+", n)}
+        marked = tag == "form" or not MARKS.isdisjoint(words)
         if tag == "body":
             while self.at.parent:  # a head left open ends here
-                self.at = self.at.parent
+                self.leave(self.at)
             skipped = marked = False
+        elif self.at.depth == DEEPEST:
+            self.leave(self.at)
         element = Element(tag, self.at, skipped, marked, marked and any(n.startswith(("comment", "disqus")) for n in names))
         if not skipped:
             self.at.parts.append(element)
             self.elements.append(element)
+            if not element.in_article and tag != "body" and (tag == "header" or "header" in words):
+                self.headers.append(element)
         if tag == "body":
             self.body = element
         self.at = element
+        self.open[tag] += 1
+
+    def leave(self, element: Element) -> None:
+        """End an open element and all inside it."""
+        last = element.parent
+        while self.at is not last:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open[tag]:
+            return
         element = self.at
-        while element.parent and element.tag != tag:
+        while element.tag != tag:
             element = element.parent
-        if element.parent:
-            self.at = element.parent
+        self.leave(element)
 
     def handle_data(self, data: str) -> None:
         if not self.at.skipped:
@@ -104,13 +130,15 @@ class Page(HTMLParser):
 
     def end_open(self, tags: set[str]) -> None:
         """End the nearest open element of these tags, unless a container stands between."""
+        if not any(self.open[tag] for tag in tags):
+            return
         element = self.at
         while element.parent and element.tag not in tags:
             if element.tag in SCOPES or element.tag in LEFT_OUT:
                 return
             element = element.parent
         if element.parent:
-            self.at = element.parent
+            self.leave(element)
 
 
 def hidden(attrs: list[tuple[str, str | None]]) -> bool:
@@ -122,6 +150,40 @@ def hidden(attrs: list[tuple[str, str | None]]) -> bool:
     return False
 
 
+def drop_skipped(page: Page) -> None:
+    """Take elements marked as skipped, and all inside them, out of the tree."""
+    for x in page.elements[1:]:
+        x.skipped |= x.parent.skipped
+    page.elements = [x for x in page.elements if not x.skipped]
+    for x in page.elements:
+        x.parts = [p for p in x.parts if isinstance(p, str) or not p.skipped]
+
+
+def leave_out_headers(page: Page) -> None:
+    """Take out headers that stand outside an article, but for one with the only main heading.
+
+    A heading that is all link names the site, not the page.
+    """
+    if not page.headers:
+        return
+    headers = set(page.headers)
+    header: dict[Element, Element | None] = {page.root: None}  # outermost one around each element
+    titled, linked = set(), set()
+    for x in page.elements[1:]:
+        header[x] = header[x.parent] or (x if x in headers else None)
+        if x.tag == "a" or x.parent in linked:
+            linked.add(x)
+        elif x.tag == "h1" or x.parent in titled:
+            titled.add(x)
+    found = set()
+    for x in titled:
+        if any(isinstance(p, str) and not p.isspace() for p in x.parts):
+            found.add(header[x])
+    for x in headers:
+        x.skipped = header[x] is x and found != {x}
+    drop_skipped(page)
+
+
 def articles_around(element: Element, plain: dict[Element, int]) -> int:
     """How many article and main elements with text of their own hold the element."""
     count = 0
@@ -181,11 +243,7 @@ def leave_out_marked(page: Page) -> None:
             keep(x)
         else:
             x.skipped = True
-    for x in page.elements[1:]:
-        x.skipped |= x.parent.skipped
-    page.elements = [x for x in page.elements if not x.skipped]
-    for x in page.elements:
-        x.parts = [p for p in x.parts if isinstance(p, str) or not p.skipped]
+    drop_skipped(page)
 
 
 def measure(page: Page) -> None:
@@ -283,6 +341,7 @@ def blocks(top: Element) -> Iterator[str]:
 def main_text(html: str) -> str:
     """The article's blocks joined by line feeds; empty if the page has none."""
     page = Page(html)
+    leave_out_headers(page)
     leave_out_marked(page)
     measure(page)
     best = max(page.elements, key=lambda x: x.child_sum)

@@ -35,9 +35,10 @@ class Bloom:
         keys = list(keys)
         self.seed, self.probes = seed, max(1, round(-log(rate, 2)))
         self.size = max(64, ceil(len(keys) * self.probes / log(2)))
-        self.bits = np.zeros(self.size, bool)
+        bits = np.zeros(self.size, bool)
         for key in keys:
-            self.bits[self.places(key)] = True
+            bits[self.places(key)] = True
+        self.bits = np.packbits(bits, bitorder="little").tobytes()
 
     def places(self, key: str) -> list[int]:
         code = xxhash.xxh3_128_intdigest(key.encode("utf-8", "surrogatepass"), self.seed)
@@ -45,7 +46,7 @@ class Bloom:
         return [(a + i * b) % self.size for i in range(self.probes)]
 
     def __contains__(self, key: str) -> bool:
-        return all(self.bits[i] for i in self.places(key))
+        return all(self.bits[i >> 3] >> (i & 7) & 1 for i in self.places(key))
 
 
 class Cascade:
@@ -77,10 +78,12 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def rule_keys(host: str, path: str, path_lengths: list[int]) -> list[str]:
-    """Keys under which a URL may be listed, longest first."""
+def rule_keys(host: str, path: str, longest_host: int, path_lengths: list[int]) -> list[str]:
+    """Keys under which a URL may be listed, longest first. Endings of the host that are longer
+    than any listed host cannot be."""
     starts = [path[:n] for n in path_lengths if n <= len(path)]
-    ends, at = [host], host.find(".")
+    ends = [host] if len(host) <= longest_host else []
+    at = host.find(".", max(0, len(host) - longest_host - 1))
     while at >= 0:
         ends.append(host[at + 1 :])
         at = host.find(".", at + 1)
@@ -100,25 +103,28 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow")
     lists: dict[str, set[str]] = {}
     for rule, verdict in rules.items():
         lists.setdefault(verdict, set()).add(rule)
-    path_lengths = sorted({len(rule) - len(rule.split("/")[0]) for rule in rules})
+    hosts = {rule: len(rule.split("/")[0]) for rule in rules}
+    lengths = max(hosts.values(), default=0), sorted({len(rule) - host for rule, host in hosts.items()})
     first = {verdict: Bloom(keys, FIRST_RATE, 0) for verdict, keys in lists.items()}
+    context = pages.sparkSession.sparkContext
+    first_levels = context.broadcast(list(first.values()))
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = set()
         for batch in batches:
             for host, path in set(zip(*(c.to_pylist() for c in batch.columns))):
-                found.update(k for k in rule_keys(host, path, path_lengths) if any(k in level for level in first.values()))
+                found.update(k for k in rule_keys(host, path, *lengths) if any(k in level for level in first_levels.value))
         yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["key"])
 
     # The listed keys that occur, and about one in a million of the others.
     seen = {r.key for r in pages.select("host", "path").mapInArrow(passing, "key string").distinct().collect()}
-    cascades = {verdict: Cascade(first[verdict], keys, seen - keys) for verdict, keys in lists.items()}
+    cascades = context.broadcast({verdict: Cascade(first[verdict], keys, seen - keys) for verdict, keys in lists.items()})
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist()):
-                fits = ((k, v) for k in rule_keys(host, path, path_lengths) for v, listed in cascades.items() if k in listed)
+                fits = ((k, v) for k in rule_keys(host, path, *lengths) for v, listed in cascades.value.items() if k in listed)
                 found.append(next(fits, (None, default)))
             rule, verdict = (pa.array(c, pa.string()) for c in (list(zip(*found)) or [(), ()]))
             yield pa.RecordBatch.from_arrays([*batch.columns, rule, verdict], [*batch.schema.names, "rule", "verdict"])

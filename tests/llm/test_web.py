@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -71,6 +73,37 @@ def test_long_lists_of_links_lose_against_text():
     assert text.startswith("Paragraph 0") and "Another story" not in text
 
 
+STORY = "".join(f"<p>Paragraph {i} tells the story in plain words and at some length.</p>" for i in range(6))
+
+
+@pytest.mark.parametrize("page", [
+    "<header><h1><a href=/>Site</a></h1></header><article><header class='entry-header'><h1>Title</h1></header>%s</article>",
+    "<div class=post><header class=entry-header><h1>Title</h1></header><div class=entry>%s</div></div>",
+    "<header><h1>Site</h1></header><div><h1>Title</h1>%s</div>",
+    "<header>Site</header><div class=header>Site</div><main><h1 class=header>Title</h1>%s</main>",
+    "<nav>Menu</nav><div class=post><div class='post-header'><h1>Title</h1></div>%s</div>",
+    "<div id=page><header><h2>Site</h2></header><h1 id=search>Title</h1>%s</div>",
+])
+def test_titles_stay_and_page_headers_go(page):
+    more = "<h2 id='related-work'>Related work</h2><p id=comments>The story goes on for some more words here.</p>"
+    want = ["Title", *STORY.replace("<p>", "").split("</p>")[:-1], "Related work", "The story goes on for some more words here."]
+    assert main_text(f"<body>{page % (STORY + more)}<footer>End</footer></body>").split("\n") == want
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<b><i></x>", "<b>", "<h1>", "<b><h1></h1>", "<!-- ", "<div>", "</a ", "<header>x", "<li>"])
+def test_time_grows_with_the_size_of_malformed_pages(piece):
+    page = "<p><div>" + piece * (400_000 // len(piece))
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 10  # minutes where time grows with the square
+
+
+def test_very_long_hosts_are_judged(spark):
+    urls = ["http://" + "a." * 500_000 + "net/x", "http://" + "." * 1_000_000, "http://" + "x" * 1_000_000 + ".org/fr/" + "y/" * 500_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert {r.page_id: r.rule for r in judge_urls(pages, RULES).collect()} == {0: "net/", 1: None, 2: "org/fr/"}
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, f"<article>{ARTICLE}</article>", "x")], "page_id long, html string, text string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {1: "", 2: "", 3: TEXT}
