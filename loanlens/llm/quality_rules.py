@@ -47,9 +47,31 @@ BOILERPLATE = re.compile(
     r"|subscribe (?:to (?:our|this)|now|today|here)|^\W*(?:subscribe|sign up|log ?in)\b|sign up (?:for (?:our|free)|now|today|here)"
     r"|(?:please|must|to) log ?in\b|log ?in (?:or|to your)\b|(?:our|free) (?:\w+ )?newsletter"
     r"|(?:enable|requires?|activate) javascript|javascript (?:is |must be |to be )?(?:disabled|required|enabled)"
-    r"|click here|^\W*read more\b|read more\W*$",
+    r"|click here|^\W*read more\b|read more\W*$"
+    # French
+    r"|tous droits réservés|utilis(?:e|ons|ent) (?:des|les) cookies|accept(?:er|ez) (?:tous )?les cookies|gestion des cookies"
+    r"|(?:notre|cette|voir la) politique de confidentialité|^\W*(?:politique de|mentions légales|conditions d['’]utilisation)"
+    r"|sous licence creative|(?:abonnez|inscrivez)-vous (?:à|au|pour|maintenant|ici)|notre newsletter|cliquez ici|lire la suite\W*$"
+    # German
+    r"|alle rechte vorbehalten|(?:verwende[nt]|nutz(?:t|en)) (?:wir )?(?:\w+ )?cookies|cookies? (?:akzeptieren|zulassen|einstellungen)"
+    r"|(?:unsere|siehe) datenschutzerklärung|^\W*(?:datenschutz|impressum|nutzungsbedingungen)|lizenziert unter"
+    r"|(?:jetzt|hier|newsletter) (?:abonnieren|anmelden|registrieren)|unser(?:en)? newsletter|(?:hier klicken|klicken sie hier)"
+    r"|(?:weiterlesen|mehr lesen)\W*$"
+    # Spanish
+    r"|(?:todos los derechos reservados|reservados todos los derechos)|(?:utiliza|usa)(?:mos|n)? cookies|aceptar (?:todas )?las cookies"
+    r"|(?:nuestra|esta|ver la) política de (?:privacidad|cookies)|^\W*(?:política de|aviso legal|términos y condiciones|condiciones de uso)"
+    r"|bajo (?:una |la )?licencia creative|suscríbe(?:te|se) (?:a|ahora|aquí|hoy)\b|nuestro boletín|(?:haz|haga) clic aquí|(?:leer más|seguir leyendo)\W*$",
     re.IGNORECASE,
 )
+# Every phrase above holds one of these; looking for them first spares most lines the slow pattern.
+HINTS = (
+    "rights reserved", "copyright", "©", "(c)", "licen", "terms of", "privacy policy", "cookie", "subscribe", "sign up", "log in", "login",
+    "newsletter", "javascript", "click here", "read more",
+    "tous droits", "politique de", "mentions légales", "conditions d", "abonnez", "inscrivez", "cliquez", "lire la suite",
+    "vorbehalten", "datenschutz", "impressum", "nutzungsbedingungen", "lizenziert", "abonnieren", "anmelden", "registrieren", "klicken",
+    "weiterlesen", "mehr lesen",
+    "derechos", "política de", "aviso legal", "términos y", "condiciones de", "suscríbe", "boletín", "clic aquí", "leer más", "seguir leyendo",
+)
 FIELDS = {
     "n_words": pa.int64(),
     "word_chars": pa.int64(),
@@ -106,6 +128,11 @@ def punctuated_lines(lines: list[str]) -> list[bool]:
     return good
 
 
+def is_boilerplate(line: str) -> bool:
+    lower = line.lower()
+    return any(hint in lower for hint in HINTS) and bool(BOILERPLATE.search(line))
+
+
 def line_fails(line: str, n_words: int, punctuated: bool) -> bool:
     """Whether a line with words fails the punctuation, navigation or boilerplate rule."""
     if not punctuated:
@@ -114,7 +141,7 @@ def line_fails(line: str, n_words: int, punctuated: bool) -> bool:
         return True
     if 4 * len(SEPARATORS.findall(line)) > n_words:
         return True
-    return n_words <= 30 and bool(BOILERPLATE.search(line))
+    return n_words <= 30 and is_boilerplate(line)
 
 
 def judge(text: str, most_lost: float) -> tuple:

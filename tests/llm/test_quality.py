@@ -6,6 +6,7 @@ import random
 import textwrap
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -96,3 +97,23 @@ def test_rules(spark):
     kept = clean_documents(docs.select("doc_id", "text", F.lit(0).alias("n_chars"))).collect()
     assert {(r.doc_id, r.n_chars) for r in kept} == {(1, len(PROSE)), (9, len(texts[9]))}
     assert apply_rules(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("notice", [
+    "Tous droits réservés.", "Nous utilisons des cookies pour améliorer ce site.", "Abonnez-vous à notre newsletter !", "Mentions légales et contact.",
+    "Alle Rechte vorbehalten.", "Wir verwenden Cookies.", "Diese Seite nutzt technische Cookies.", "Jetzt anmelden!", "Impressum und Kontakt.",
+    "Todos los derechos reservados.", "Utilizamos cookies propias.", "Suscríbete ahora a las noticias.", "Haz clic aquí.",
+])
+def test_notices_in_other_languages_go(notice):
+    text = PROSE + "\n" + notice
+    assert judge(text, 0.5)[-1] == PROSE
+
+
+@pytest.mark.parametrize("line", [
+    "Les cookies de sa grand-mère sont au chocolat.", "Il a acheté la suite du livre.", "Les droits de l'homme sont réservés à personne.",
+    "Das Recht auf Datenschutz gilt für alle.", "Sie nutzt den Garten jeden Tag.", "Er liest die Nutzungsbedingungen nie.",
+    "Las galletas están en la mesa.", "La política de la ciudad cambió.", "Usa el tren todos los días.",
+])
+def test_sentences_on_such_topics_stay(line):
+    text = PROSE + "\n" + line
+    assert judge(text, 0.5)[-1] == text
