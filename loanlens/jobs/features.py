@@ -14,6 +14,7 @@ from loanlens.operators import windows as win
 from loanlens.operators.dedupe import one_row_per_loan
 from loanlens.operators.sentinels import null_numeric_sentinels
 from loanlens.plans import behavioral as beh
+from loanlens.plans import forecast
 from loanlens.plans import origination as loan_plan
 from loanlens.plans import reports
 from loanlens.sources.typed import cast_fields
@@ -119,11 +120,25 @@ def _labelled(spark: SparkSession, tables_dir: str, n: int = 12, horizon: int =
     return panel.withColumns({f"MAX_DPD_{n}": win.max_dpd(n), **win.label_columns(horizon)})
 
 
+def _latest_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    months = tables.performance(spark, tables_dir).select(month_index(parse_month(PERIOD)).alias("_m"))
+    return months.agg(F.max("_m").alias("_latest_m"))
+
+
 def default_rate_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-month default rate by vintage and worst recent delinquency."""
-    months = tables.performance(spark, tables_dir).select(month_index(parse_month(PERIOD)).alias("_m"))
-    latest = months.agg(F.max("_m").alias("_latest_m"))
-    return reports.default_rate_by_vintage(_labelled(spark, tables_dir), latest)
+    return reports.default_rate_by_vintage(_labelled(spark, tables_dir), _latest_month(spark, tables_dir))
+
+
+def default_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve-month default rate of each vintage with a 95% interval from resampled loans."""
+    settled = reports.settled_months(_labelled(spark, tables_dir), _latest_month(spark, tables_dir))
+    return forecast.default_rate_intervals(settled, "BEHAVIORAL_DEFAULT_12M")
+
+
+def balance_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balance by delinquency bucket, and what is repaid or lost, for the next 24 months."""
+    return forecast.balance_forecast(_featured(spark, tables_dir))
 
 
 def vintage_default_curves(spark: SparkSession, tables_dir: str) -> DataFrame:

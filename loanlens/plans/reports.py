@@ -14,22 +14,25 @@ from loanlens.functions.months import month_from_index
 from loanlens.operators.windows import EVENT, LEVEL, M, loan_window
 
 
-def default_rate_by_vintage(featured: DataFrame, latest_month: DataFrame, n: int = 12, horizon: int = 12) -> DataFrame:
-    """Twelve-month default rate by vintage and worst recent delinquency.
-
-    Uses loan-months whose label is settled, that are not already in default, and
-    whose horizon ends on or before the panel's latest month (truncated histories
-    would otherwise only count when they default). ``latest_month`` is a one-row
-    frame with ``_latest_m``, the panel's latest month index; cutting the panel to
-    one row per loan-month does not change its set of months, so it is read from
-    the month column alone.
+def settled_months(featured: DataFrame, latest_month: DataFrame, horizon: int = 12) -> DataFrame:
+    """Loan-months whose label is settled, that are not already in default, and whose
+    horizon ends on or before the panel's latest month (truncated histories would otherwise
+    only count when they default).
+
+    ``latest_month`` is a one-row frame with ``_latest_m``, the panel's latest month index;
+    cutting the panel to one row per loan-month does not change its set of months, so it is
+    read from the month column alone.
     """
     # A scalar subquery: computed once, then compared in the filter of every row.
     latest = latest_month.select("_latest_m").scalar()
+    return featured.where((F.col("LABEL_COMPLETE") == 1) & (F.col("IN_DEFAULT") == 0) & (F.col(M) + horizon <= latest))
+
+
+def default_rate_by_vintage(featured: DataFrame, latest_month: DataFrame, n: int = 12, horizon: int = 12) -> DataFrame:
+    """Twelve-month default rate by vintage and worst recent delinquency, over
+    :func:`settled_months`."""
     label = f"BEHAVIORAL_DEFAULT_{horizon}M"
-    kept = featured.where(
-        (F.col("LABEL_COMPLETE") == 1) & (F.col("IN_DEFAULT") == 0) & (F.col(M) + horizon <= latest)
-    )
+    kept = settled_months(featured, latest_month, horizon)
     grouped = kept.groupBy(VINTAGE, f"MAX_DPD_{n}").agg(
         F.count(F.lit(1)).alias("ROWS"), F.count_if(F.col(label) == 1).alias("DEFAULTS")
     )
