@@ -207,6 +207,20 @@ PERFORMANCE_CODES = (
     "BORROWER_ASSISTANCE_STATUS_CODE",
 )
 
+# Codes that models tell apart; any other value, or none, counts as one further group.
+MODEL_CATEGORIES = {
+    "FIRST_TIME_HOMEBUYER_FLAG": ("Y", "N"),
+    "OCCUPANCY_STATUS": ("P", "S", "I"),
+    "CHANNEL": ("R", "B", "C", "T"),
+    "PROPERTY_TYPE": ("SF", "PU", "CO", "MH", "CP"),
+    "LOAN_PURPOSE": ("P", "C", "N", "U"),
+    "MODIFICATION_FLAG": ("P", "Y"),
+    "INTEREST_RATE_STEP_INDICATOR": ("N", "Y"),
+    "PAYMENT_DEFERRAL_FLAG": ("Y",),
+    "BORROWER_ASSISTANCE_STATUS_CODE": ("F", "R", "T"),
+    "DELINQUENCY_DUE_TO_DISASTER": ("Y",),
+}
+
 # Valid zero-balance (exit) codes.
 EXIT_CODES = ("01", "02", "03", "09", "15", "16", "96")
 # Exit codes that count as a credit default.

@@ -80,6 +80,9 @@ feat AS (
         CAST(CURRENT_INTEREST_RATE AS DOUBLE) AS cur_rate,
         CAST(CURRENT_NON_INTEREST_BEARING_UPB AS DOUBLE) AS nib,
         CASE WHEN ESTIMATED_LTV = 999 THEN NULL ELSE CAST(ESTIMATED_LTV AS DOUBLE) END AS eltv,
+        CAST(INTEREST_BEARING_UPB AS DOUBLE) AS ib,
+        CASE WHEN regexp_full_match(trim(DUE_DATE_OF_LAST_PAID_INSTALLMENT), '[1-9][0-9]{3}(0[1-9]|1[0-2])') THEN strptime(trim(DUE_DATE_OF_LAST_PAID_INSTALLMENT), '%Y%m')::DATE END AS paid_until,
+        nullif(trim(MODIFICATION_FLAG), '') AS MODIFICATION_FLAG_T, nullif(trim(INTEREST_RATE_STEP_INDICATOR), '') AS INTEREST_RATE_STEP_INDICATOR_T, nullif(trim(PAYMENT_DEFERRAL_FLAG), '') AS PAYMENT_DEFERRAL_FLAG_T, nullif(trim(BORROWER_ASSISTANCE_STATUS_CODE), '') AS BORROWER_ASSISTANCE_STATUS_CODE_T, nullif(trim(DELINQUENCY_DUE_TO_DISASTER), '') AS DELINQUENCY_DUE_TO_DISASTER_T,
         max(lvl) OVER (PARTITION BY k ORDER BY m ROWS BETWEEN 12 PRECEDING AND CURRENT ROW) AS max_dpd,
         CAST(avg(CASE WHEN lvl >= 1 THEN 1 ELSE 0 END) OVER (PARTITION BY k ORDER BY m ROWS BETWEEN 12 PRECEDING AND CURRENT ROW) AS DOUBLE) AS rate1,
         CAST(avg(CASE WHEN lvl >= 2 THEN 1 ELSE 0 END) OVER (PARTITION BY k ORDER BY m ROWS BETWEEN 12 PRECEDING AND CURRENT ROW) AS DOUBLE) AS rate2,
@@ -122,6 +125,9 @@ amort AS (
 SELECT k AS LOAN_SEQUENCE_NUMBER, period_date AS MONTHLY_REPORTING_PERIOD, vint AS VINTAGE,
     upb AS CURRENT_ACTUAL_UPB, age_i AS LOAN_AGE, rem AS REMAINING_MONTHS_TO_LEGAL_MATURITY,
     cur_rate AS CURRENT_INTEREST_RATE, nib AS CURRENT_NON_INTEREST_BEARING_UPB, eltv AS ESTIMATED_LTV,
+    ib AS INTEREST_BEARING_UPB, paid_until AS DUE_DATE_OF_LAST_PAID_INSTALLMENT,
+    CAST(m - (year(paid_until) * 12 + month(paid_until) - 1) AS INTEGER) AS MONTHS_SINCE_PAID,
+    MODIFICATION_FLAG_T AS MODIFICATION_FLAG, INTEREST_RATE_STEP_INDICATOR_T AS INTEREST_RATE_STEP_INDICATOR, PAYMENT_DEFERRAL_FLAG_T AS PAYMENT_DEFERRAL_FLAG, BORROWER_ASSISTANCE_STATUS_CODE_T AS BORROWER_ASSISTANCE_STATUS_CODE, DELINQUENCY_DUE_TO_DISASTER_T AS DELINQUENCY_DUE_TO_DISASTER,
     CAST(lvl AS INTEGER) AS DPD_LEVEL, CAST(reo AS INTEGER) AS IS_REO,
     CREDIT_SCORE, DTI, LTV, OCLTV, MI_PERCENTAGE, ORIGINAL_UPB, ORIGINAL_INTEREST_RATE, ORIGINAL_LOAN_TERM,
     NUMBER_OF_UNITS, NUMBER_OF_BORROWERS, FIRST_TIME_HOMEBUYER_FLAG, OCCUPANCY_STATUS, CHANNEL, PRODUCT_TYPE,

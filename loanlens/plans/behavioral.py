@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loanlens.catalog import KEY, ORIGINATION_FIELDS, PERIOD, VINTAGE
 from loanlens.functions.amortization import scheduled_upb, upb_ratio
 from loanlens.functions.codes import is_reo
-from loanlens.functions.months import month_index, parse_month
+from loanlens.functions.months import month_index, months_between_dates, parse_month
 from loanlens.operators.dedupe import cut_panel, one_row_per_loan
 from loanlens.operators.sentinels import null_estimated_ltv_sentinel
 from loanlens.operators.windows import (
@@ -63,6 +63,16 @@ PANEL_FEATURES = (
     "CURRENT_INTEREST_RATE",
     "CURRENT_NON_INTEREST_BEARING_UPB",
     "ESTIMATED_LTV",
+    "INTEREST_BEARING_UPB",
+)
+# Further panel fields known in the month: a date, which models read as months, and codes.
+PAID_UNTIL = "DUE_DATE_OF_LAST_PAID_INSTALLMENT"
+PANEL_CODES = (
+    "MODIFICATION_FLAG",
+    "INTEREST_RATE_STEP_INDICATOR",
+    "PAYMENT_DEFERRAL_FLAG",
+    "BORROWER_ASSISTANCE_STATUS_CODE",
+    "DELINQUENCY_DUE_TO_DISASTER",
 )
 INTERACTIONS = (
     "IS_ARM",
@@ -145,7 +155,9 @@ def behavioral_dataset(
     panel = feature_panel(delivered_panel).transform(null_estimated_ltv_sentinel)
     joined = with_loan(panel, loans).withColumns(amortization_columns())
     featured = behavioral_features(joined, n, horizon).withColumns(interaction_columns(n))
-    featured = featured.withColumn("IS_REO", is_reo("CURRENT_LOAN_DELINQUENCY_STATUS"))
+    featured = featured.withColumns(
+        {"IS_REO": is_reo("CURRENT_LOAN_DELINQUENCY_STATUS"), "MONTHS_SINCE_PAID": months_between_dates(PERIOD, PAID_UNTIL).cast("int")}
+    )
     window_cols = [*behavioral_columns(n)]
     label_cols = [*label_columns(horizon)]
     return featured.select(
@@ -153,6 +165,9 @@ def behavioral_dataset(
         PERIOD,
         VINTAGE,
         *PANEL_FEATURES,
+        PAID_UNTIL,
+        "MONTHS_SINCE_PAID",
+        *PANEL_CODES,
         F.col(LEVEL),
         "IS_REO",
         *STATIC_FEATURES,
@@ -166,8 +181,8 @@ def behavioral_dataset(
 
 
 def feature_columns(n: int = 12) -> list[str]:
-    """Columns of :func:`behavioral_dataset` usable as model inputs: never the key,
-    month, vintage, outcome or label columns."""
+    """Numeric columns of :func:`behavioral_dataset` usable as model inputs: never the key,
+    month, vintage, outcome or label columns. Codes are listed in ``MODEL_CATEGORIES``."""
     numeric_static = [
         c for c in STATIC_FEATURES if c not in (
             "FIRST_TIME_HOMEBUYER_FLAG", "OCCUPANCY_STATUS", "CHANNEL", "PRODUCT_TYPE",
@@ -176,6 +191,7 @@ def feature_columns(n: int = 12) -> list[str]:
     ]
     return [
         *PANEL_FEATURES,
+        "MONTHS_SINCE_PAID",
         LEVEL,
         "IS_REO",
         *numeric_static,

@@ -95,6 +95,18 @@ def test_lgd_model_realised_values_and_bounds(spark):
             assert abs(r.REALIZED_LGD - r.LOSS / r.EAD) < 1e-9
 
 
+def test_predicted_losses_match_later_exits(spark):
+    exits = models.loss_given_default_model(spark, data_dir("sf0.1")).where("NOT IN_TRAINING AND REALIZED_LGD IS NOT NULL")
+    count, realised, predicted = exits.agg(F.count("*"), F.avg("REALIZED_LGD"), F.avg("PREDICTED_LGD")).first()
+    assert count >= 50 and 0.5 * realised < predicted < 2 * realised
+
+
+def test_expected_loss_without_any_history_is_complete(spark):
+    first = models.portfolio_expected_loss(spark, data_dir("sf0.001"), as_of="200609")
+    assert first.count() > 0
+    assert first.where("PD IS NULL OR LGD IS NULL OR EAD IS NULL OR EXPECTED_LOSS IS NULL").count() == 0
+
+
 def test_ead_estimate_is_balance_times_factor(spark):
     scored = models.exposure_at_default_model(spark, data_dir("sf0.01"))
     bad = scored.where(
