@@ -108,6 +108,8 @@ def impute_median_mode(
 
     Modes are counted with a distributed ``groupBy`` over (column, value), so a
     key-like text column never builds one in-memory frequency map.
+
+    A median between two whole numbers is rounded down in an integer column.
     """
     fit = df if fit_on is None else fit_on
     # All medians come from one aggregation and all modes from another, each a

@@ -155,3 +155,9 @@ def test_a_large_loan_is_split_in_the_panel_join(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_median_between_whole_numbers_is_rounded_down_in_integer_columns(spark):
+    df = spark.createDataFrame([(3, 3.0), (4, 4.0), (None, None)], "I int, D double")
+    filled = imp.impute_median_mode(df, ["I", "D"], []).collect()
+    assert sorted((r.I, r.D) for r in filled) == [(3, 3.0), (3, 3.5), (4, 4.0)]
