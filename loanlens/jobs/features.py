@@ -16,7 +16,7 @@ from loanlens.operators.sentinels import null_numeric_sentinels
 from loanlens.plans import behavioral as beh
 from loanlens.plans import forecast
 from loanlens.plans import origination as loan_plan
-from loanlens.plans import reports
+from loanlens.plans import paths, reports
 from loanlens.sources.typed import cast_fields
 
 
@@ -136,6 +136,11 @@ def default_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.default_rate_intervals(settled, "BEHAVIORAL_DEFAULT_12M")
 
 
+def paths_to_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of warning signs that most often precede a loan's first default."""
+    return paths.paths_to_default(_featured(spark, tables_dir, "BORROWER_ASSISTANCE_STATUS_CODE"))
+
+
 def balance_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance by delinquency bucket, and what is repaid or lost, for the next 24 months."""
     return forecast.balance_forecast(_featured(spark, tables_dir))
