@@ -44,6 +44,12 @@ def vintage_order(vintage: Column | str) -> Column:
     )
 
 
+def vintage_start(vintage: Column | str) -> Column:
+    """Month index of the first month of a ``YYYYQn`` vintage, else null."""
+    order = vintage_order(vintage)
+    return (F.floor(order / 10) * 12 + (order % 10 - 1) * 3).cast("int")
+
+
 def id_year(key: Column | str) -> Column:
     """Two-digit origination year embedded in a loan key (characters 2-3)."""
     return F.substring(col_of(key), 2, 2)

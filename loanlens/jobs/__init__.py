@@ -10,13 +10,15 @@ file next to the jobs' modules; :func:`reference_sql` loads it.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """Text of ``loanlens/jobs/<name>.sql``: the result stated in SQL over
-    views named like the delivered tables."""
-    return resources.files("loanlens.jobs").joinpath(f"{name}.sql").read_text()
+    """Text of ``loanlens/jobs/<name>.sql``: the result stated in SQL over views named like
+    the delivered tables. ``{other_job}`` in it stands for that job's statement."""
+    text = resources.files("loanlens.jobs").joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"({reference_sql(other[1])})", text)
 
 
 def reference_sql_names() -> list[str]:

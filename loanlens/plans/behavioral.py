@@ -243,7 +243,8 @@ def as_of_snapshot(
 
 def early_default(featured: DataFrame, horizon: int = 24) -> DataFrame:
     """Per loan, ``DEFAULT_<horizon>M``: 1 if a default event falls in its first ``horizon``
-    reported calendar months, 0 if it is reported that long without one, else null."""
+    reported calendar months, 0 if it is reported that long without one, else null; and the
+    index of its first reported month, ``_first``."""
     first, last, event = F.min(M), F.max(M), F.min(F.when(F.col(EVENT) == 1, F.col(M)))
     label = F.when(event < first + horizon, 1).when(last >= first + horizon - 1, 0)
-    return featured.groupBy(KEY).agg(label.alias(f"DEFAULT_{horizon}M"))
+    return featured.groupBy(KEY).agg(label.alias(f"DEFAULT_{horizon}M"), first.alias("_first"))
