@@ -6,9 +6,12 @@ when they differ in at most ``max_bits`` bits, and linked documents form groups.
 Equal fingerprints are merged first. The rest is partitioned by Hamming distance:
 the 64 bits fall into ``max_bits + 1`` blocks, and a shard holds the fingerprints at
 distance 0 from one value on one block. Linked fingerprints agree on a block, so
-each link lies whole in a shard. In a shard, vantage-point trees split by distance
-to a chosen fingerprint, and the triangle inequality bounds what can link across a
-split: only fingerprints near the boundary are compared with the other side.
+each link lies whole in a shard. A very large shard, such as that of many pages made
+from one template, is split further: each fingerprint goes to the nearest of several
+vantage points, and is also looked up at those that are hardly farther away, where the
+triangle inequality allows links. In a task, vantage-point trees split by distance
+to a chosen fingerprint in the same way: only fingerprints near the boundary are
+compared with the other side.
 """
 
 from __future__ import annotations
@@ -67,9 +70,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(rows, "doc_id long, fingerprint long")
 
 
-def near_pairs(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of all pairs at most ``max_bits`` apart, block by block, by vantage-point splits."""
-    todo = [(np.arange(len(prints)), None)]
+def near_pairs(prints: np.ndarray, max_bits: int, homes: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs at most ``max_bits`` apart, block by block, by vantage-point splits.
+
+    With ``homes``, pairs among the fingerprints after the first ``homes`` are left out.
+    """
+    first, rest = np.split(np.arange(len(prints)), [len(prints) if homes is None else homes])
+    todo = [(first, None), (first, rest)]
     while todo:
         left, right = todo.pop()
         other = left if right is None else right
@@ -106,10 +113,15 @@ def near_pairs(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray,
                 yield block[a], facing[b]
 
 
-def shard_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect all near fingerprints of ``prints`` (``node``, ``fingerprint``).
+def deal_prints(prints: DataFrame, max_bits: int, crowd: int) -> DataFrame:
+    """``prints`` with the shards (``block``, ``value``, ``cell``) that each one is compared in.
 
-    A shard returns a spanning forest of its links, not every pair.
+    About one fingerprint in ``crowd`` is a vantage point of its shards, so only shards of
+    about that size and more are split into cells. A fingerprint has its ``home`` at the
+    nearest vantage point. Two linked ones with different homes differ by at most
+    ``2 * max_bits`` in their distances to both, so the one with the later home also visits
+    the earlier one. Where all of a shard lie close together, all visit all cells before
+    their own; the comparisons are then as many as before, but spread over the cells.
     """
     blocks = max_bits + 1
     edges = [64 * i // blocks for i in range(blocks + 1)]
@@ -118,28 +130,48 @@ def shard_links(prints: DataFrame, max_bits: int) -> DataFrame:
         for i, (a, b) in enumerate(zip(edges, edges[1:]))
     ]
 
+    def in_shards(rows: DataFrame) -> DataFrame:
+        return rows.select("node", "fingerprint", F.explode(F.array(*keys)).alias("key")).select("node", "fingerprint", "key.*")
+
+    chosen = in_shards(prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(crowd)) == 0))
+    points = chosen.groupBy("block", "value").agg(F.sort_array(F.collect_list("fingerprint")).alias("points")).where(F.size("points") > 1)
+    away = F.transform("points", lambda point: F.bit_count(F.col("fingerprint").bitwiseXOR(point)))
+    placed = in_shards(prints).join(points, ["block", "value"], "left").withColumn("away", away)
+    placed = placed.withColumn("home", F.coalesce(F.array_position("away", F.array_min("away")), F.lit(1)).cast("int"))
+    reach = F.array_min("away") + 2 * max_bits
+    near = lambda cell: (cell == F.col("home")) | (F.element_at("away", cell) <= reach)
+    visited = F.filter(F.sequence(F.lit(1), F.col("home")), near)
+    return placed.select("node", "fingerprint", "block", "value", "home", F.explode(visited).alias("cell")).withColumn("home", F.col("home") == F.col("cell"))
+
+
+def shard_links(prints: DataFrame, max_bits: int, crowd: int = 50_000) -> DataFrame:
+    """Links (``a``, ``b``) that connect all near fingerprints of ``prints`` (``node``, ``fingerprint``).
+
+    A shard returns a spanning forest of its links, not every pair. Shards of more than about
+    ``crowd`` fingerprints are split (see :func:`deal_prints`).
+    """
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
-        node, prints, block, value = pa.Table.from_batches(batches).columns
-        node, prints = node.to_numpy(), prints.to_numpy().view(np.uint64)
-        shard = block.to_numpy().astype(np.int64) << 48 | value.to_numpy()
-        order = np.lexsort((node, shard))
-        node, prints, shard = node[order], prints[order], shard[order]
-        cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
+        node, prints, block, value, home, cell = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+        shard = block.astype(np.int64) << 48 | value
+        order = np.lexsort((node, ~home, cell, shard))
+        node, prints, shard, home, cell = (x[order] for x in (node, prints.view(np.uint64), shard, home, cell))
+        cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1) | np.diff(cell, prepend=-1, append=-1))
         for a, b in zip(cuts, cuts[1:]):
             root = np.arange(b - a)
-            for left, right in near_pairs(prints[a:b], max_bits) if b - a > 1 else ():
+            for left, right in near_pairs(prints[a:b], max_bits, np.count_nonzero(home[a:b])) if b - a > 1 else ():
                 root = join_roots(root, left, right)
             linked = np.flatnonzero(root != np.arange(b - a))
             if len(linked):
                 yield pa.RecordBatch.from_arrays([pa.array(node[a:b][linked]), pa.array(node[a:b][root[linked]])], ["a", "b"])
 
     return (
-        prints.select("node", "fingerprint", F.explode(F.array(*keys)).alias("key"))
-        .select("node", "fingerprint", "key.block", "key.value")
-        .repartition("block", "value")
+        deal_prints(prints, max_bits, crowd)
+        .select("node", "fingerprint", "block", "value", "home", "cell")
+        .repartition("block", "value", "cell")
         .mapInArrow(search, "a long, b long")
     )
 

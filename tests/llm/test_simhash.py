@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connected_components
-from loanlens.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_pairs
+from loanlens.llm.simhash import deal_prints, drop_near_duplicates, fingerprint, near_duplicates, near_pairs, shard_links
 
 
 def plain_fingerprint(text: str, k: int = 4) -> int:
@@ -47,6 +47,20 @@ def test_near_pairs_are_complete():
     assert {(min(x, y), max(x, y)) for x, y in zip(a.tolist(), b.tolist()) if x != y} == set(map(tuple, want.tolist()))
 
 
+def test_one_large_family_is_spread_and_keeps_its_links(spark):
+    """Made-up fingerprints that all share their first half, as pages of one template do."""
+    rng = np.random.default_rng(4)
+    prints = np.concatenate([np.uint64(7 << 32) | rng.integers(0, 1 << 32, 900, dtype=np.uint64), rng.integers(0, 1 << 62, 50, dtype=np.uint64)])
+    near = prints[:600] ^ (np.uint64(1) << rng.integers(0, 32, 600).astype(np.uint64)) ^ (np.uint64(1) << rng.integers(0, 32, 600).astype(np.uint64))
+    prints = np.unique(np.concatenate([prints, near]))
+    table = spark.createDataFrame(list(enumerate(prints.view(np.int64).tolist())), "node long, fingerprint long")
+    cells = deal_prints(table, 4, crowd=200).where("home").groupBy("block", "value").agg(F.count_distinct("cell").alias("cells"), F.count("*").alias("n"))
+    assert cells.where("n > 1000 AND cells < 3").count() == 0 and cells.where("n > 1000").count() > 0
+    links = [(r.a, r.b) for r in shard_links(table, 4, crowd=200).collect()]
+    near = np.argwhere(np.triu(np.bitwise_count(prints[:, None] ^ prints) <= 4, 1)).tolist()
+    assert components(range(len(prints)), links) == components(range(len(prints)), near)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200), (300, 301), (301, 300), (301, 300)]
     df = spark.createDataFrame(links, "a long, b long")
