@@ -25,7 +25,9 @@ from loanlens.functions.codes import exit_text
 from loanlens.functions.months import parse_month
 from loanlens.jobs import tables
 from loanlens.operators.dedupe import one_row_per_loan
+from loanlens.operators.profile import null_profile
 from loanlens.operators.quality import same_rows
+from loanlens.operators.select import columns_with_nulls, rows_missing
 from loanlens.plans import history
 from loanlens.plans import origination as loan_plan
 from loanlens.plans import performance as panel_plan
@@ -182,6 +184,15 @@ def removal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return StageTables(spark, tables_dir).removal_report
 
 
+def gaps_behind_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields missing in the records of loans whose panel rows lack an estimated LTV even
+    after repair: what to ask the seller for, so that these loans can stay."""
+    stages = StageTables(spark, tables_dir)
+    lacking = rows_missing(stages.repaired(), "ESTIMATED_LTV", [KEY])
+    records = panel_plan.keep_loans(stages.clean_loans.select(*CLEAN_LOAN_COLUMNS), lacking)
+    return columns_with_nulls(null_profile(records, "origination"))
+
+
 def orphan_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panel loans lacking an estimated LTV before and after repair, and how many
     of them have a loan record."""
