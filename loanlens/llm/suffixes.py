@@ -18,8 +18,9 @@ consecutive windows with the same anchor form one segment.
    instead, so that no task has to sort them all.
 4. Every document cuts out the marked ranges.
 
-Work moves between the steps as packed arrays, a few rows per task and bucket, and the
-text itself is shuffled once, by document.
+Work moves between the steps as packed and compressed arrays, a few rows per task and bucket,
+and the text itself is shuffled once, by document. The number of buckets grows with the text,
+so that what a task holds at a time does not.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 GRAM = 32
@@ -41,6 +42,9 @@ SEGMENT = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc", "<i8"), ("star
 WINDOW = np.dtype([("digest", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("home", "<i4")])
 RANGE = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4"), ("home", "<i4")])
 PACKED = "bucket int, kind string, items binary, bytes binary"
+BUCKET_BYTES = 16 << 20  # text in a bucket
+FILED_BYTES = 64 << 20  # documents packed together
+SORTED_BYTES = 1 << 20  # text in a suffix array, which takes about a hundred times as much memory
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -172,6 +176,22 @@ def repeated_windows(text: bytes, items: np.ndarray, length: int) -> np.ndarray:
     return joined_ranges(found)
 
 
+def repeated_by_anchor(text: bytes, items: np.ndarray, length: int) -> np.ndarray:
+    """:func:`repeated_windows` for a few anchors at a time. Equal windows have the same anchor."""
+    if not len(items):
+        return np.zeros(0, RANGE)
+    sizes = (items["end"] - items["start"]).astype(np.int64) + length + 1
+    ends = np.cumsum(sizes)
+    order = np.argsort(items["anchor"], kind="stable")
+    anchors = np.flatnonzero(np.append(True, np.diff(items["anchor"][order]) != 0))
+    part = (np.cumsum(sizes[order]) - sizes[order])[anchors] // SORTED_BYTES
+    found = []
+    for chosen in np.split(order, anchors[1:][np.diff(part) > 0]):
+        cuts = zip((ends[chosen] - sizes[chosen]).tolist(), ends[chosen].tolist())
+        found.append(repeated_windows(b"".join([text[a:b] for a, b in cuts]), items[chosen], length))
+    return np.concatenate(found)
+
+
 def joined_ranges(ranges: np.ndarray) -> np.ndarray:
     """Overlapping or touching ranges of a document joined into one."""
     if not len(ranges):
@@ -220,7 +240,7 @@ def by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def dealt(kind: str, items: np.ndarray, bucket: np.ndarray) -> list[tuple[int, str, bytes, None]]:
     """One row for every bucket that gets some of the items."""
-    return [(b, kind, items[part].tobytes(), None) for b, part in by_bucket(bucket)]
+    return [(b, kind, compressed(items[part]), None) for b, part in by_bucket(bucket)]
 
 
 def window_ranges(items: np.ndarray, length: int) -> np.ndarray:
@@ -232,6 +252,53 @@ def window_ranges(items: np.ndarray, length: int) -> np.ndarray:
     return joined_ranges(ranges)
 
 
+def compressed(items: np.ndarray) -> bytes:
+    """The items byte by byte: all first bytes, all second bytes and so on, which compresses well."""
+    planes = np.ascontiguousarray(items).view(np.uint8).reshape(len(items), items.itemsize).T.tobytes()
+    return len(items).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def restored(stored: bytes, dtype: np.dtype) -> np.ndarray:
+    """The items that :func:`compressed` stored."""
+    n = int.from_bytes(stored[:8], "little")
+    planes = pa.decompress(stored[8:], n * dtype.itemsize, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(dtype.itemsize, n).T).view(dtype).reshape(n)
+
+
+def filed_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents packed by ``bucket``, many to a row."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+
+    def filed(docs: pa.Table) -> list[pa.RecordBatch]:
+        rows = []
+        for bucket, part in by_bucket(docs["bucket"].to_numpy()):
+            chosen, sink = docs.take(part), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, chosen.schema, options=options) as stream:
+                stream.write_table(chosen)
+            rows.append((bucket, "documents", sink.getvalue().to_pybytes(), None))
+        return packed(rows).to_batches()
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.nbytes for b in waiting) >= FILED_BYTES:
+            yield from filed(pa.Table.from_batches(waiting))
+            waiting = []
+    if waiting:
+        yield from filed(pa.Table.from_batches(waiting))
+
+
+def documents_of(table: pa.Table) -> pa.Table:
+    """The documents of one bucket."""
+    return pa.concat_tables([pa.ipc.open_stream(docs.as_buffer()).read_all() for docs in table["items"]])
+
+
+def bucket_count(docs: DataFrame) -> int:
+    """As many buckets as the text fills, and one for each shuffle partition at least."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+
+
 def packed(rows: list[tuple]) -> pa.Table:
     columns = list(zip(*rows)) or [()] * 4
     types = {"bucket": pa.int32(), "kind": pa.string(), "items": pa.binary(), "bytes": pa.binary()}
@@ -239,8 +306,8 @@ def packed(rows: list[tuple]) -> pa.Table:
 
 
 def items_of(table: pa.Table, kind: str, dtype: np.dtype) -> np.ndarray:
-    found = [items for k, items in zip(table["kind"].to_pylist(), table["items"].to_pylist()) if k == kind]
-    return np.frombuffer(b"".join(found), dtype)
+    found = [restored(items, dtype) for k, items in zip(table["kind"].to_pylist(), table["items"].to_pylist()) if k == kind]
+    return np.concatenate([np.zeros(0, dtype), *found])
 
 
 def texts_of(table: pa.Table) -> dict[int, tuple[bytes, int]]:
@@ -258,14 +325,16 @@ def remove_repeats(
     ``n_spans`` counts the maximal removed runs. With ``as_text``, ``kept`` is a string, and
     a character that a range cuts in half goes with it. A null text counts as empty. Rows
     that repeat a ``doc_id`` count as one document, the one whose text sorts first. Added
-    columns replace columns with the same names. ``length`` is at least 40. ``buckets`` (default: one for each shuffle partition) sets how finely
-    texts and segments are dealt; a bucket must fit in a task's memory. Anchors with more
-    than ``crowd`` different segments are compared by digests of their windows.
+    columns replace columns with the same names. ``length`` is at least 40. ``buckets`` (default:
+    :func:`bucket_count`, which reads the texts once) sets how finely texts and segments are
+    dealt; a bucket must fit in a task's memory. Anchors with more than ``crowd`` different
+    segments are compared by digests of their windows.
     """
-    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or bucket_count(docs)
 
-    def cut(texts: pa.Table) -> pa.Table:
+    def cut(table: pa.Table) -> pa.Table:
         """File the segments of a group of documents; mark those that repeat within the group."""
+        texts = documents_of(table)
         found = [np.zeros(0, SEGMENT)]
         for doc, (text, _) in texts_of(texts).items():
             anchor, first, last = segments(text, length)
@@ -294,14 +363,14 @@ def remove_repeats(
     def read(texts: pa.Table, table: pa.Table) -> pa.Table:
         """Cut the wanted segments, or digests of their windows, out of a group of documents."""
         items, crowded = items_of(table, "wanted", SEGMENT), items_of(table, "crowded", SEGMENT)
-        text = texts_of(texts) if len(items) or len(crowded) else {}
+        text = texts_of(documents_of(texts)) if len(items) or len(crowded) else {}
         windows, again = repeated_digests(np.concatenate([np.zeros(0, WINDOW), *(digests(text[s["doc"]][0], s) for s in crowded)]), length)
         again = np.concatenate([again, items_of(table, "ranges", RANGE)])
         rows = dealt("ranges", again, again["home"]) + dealt("windows", windows, bucket_by("digest", windows, buckets))
         for bucket, part in by_bucket(bucket_by("anchor", items, buckets)):
             chosen = items[part]
             cuts = zip(chosen["doc"].tolist(), chosen["start"].tolist(), (chosen["end"] + length).tolist())
-            rows.append((bucket, "texts", chosen.tobytes(), b"".join([text[doc][0][a:b] + CLOSE for doc, a, b in cuts])))
+            rows.append((bucket, "texts", compressed(chosen), b"".join([text[doc][0][a:b] + CLOSE for doc, a, b in cuts])))
         return packed(rows)
 
     def digests(text: bytes, segment: np.void) -> np.ndarray:
@@ -317,11 +386,12 @@ def remove_repeats(
         items = items_of(table, "texts", SEGMENT)
         text = b"".join(b for b in table["bytes"].to_pylist() if b)
         _, by_digest = repeated_digests(items_of(table, "windows", WINDOW), length)
-        again = np.concatenate([repeated_windows(text, items, length), by_digest, items_of(table, "ranges", RANGE)])
+        again = np.concatenate([repeated_by_anchor(text, items, length), by_digest, items_of(table, "ranges", RANGE)])
         return packed(dealt("ranges", again, again["home"]))
 
     def finish(texts: pa.Table, table: pa.Table) -> pa.Table:
         """Remove the marked ranges from a group of documents."""
+        texts = documents_of(texts)
         drop = joined_ranges(items_of(table, "ranges", RANGE))
         kept, counts, rows = [], [], []
         for doc, (text, row) in texts_of(texts).items():
@@ -339,16 +409,22 @@ def remove_repeats(
     others = [c for c in docs.columns if c not in ("text", "kept", *COUNTS)]
     doc = F.col("doc_id").cast("long")
     home = F.pmod(F.xxhash64(doc), F.lit(buckets)).cast("int")
-    texts = docs.select(*others, F.col("text").cast("binary"), doc.alias("_doc"), home.alias("bucket")).groupBy("bucket")
     result = docs.select(*others).schema.add("kept", "string" if as_text else "binary")
     for name in COUNTS:
         result.add(name, "long")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        """Rows by bucket, with enough partitions for one to hold few buckets."""
+        return (rows.repartition(buckets, "bucket") if buckets > partitions else rows).groupBy("bucket")
+
+    texts = docs.select(*others, F.col("text").cast("binary"), doc.alias("_doc"), home.alias("bucket"))
+    texts = grouped(texts.mapInArrow(filed_documents, PACKED))
     # Every step hands on the ranges found so far, so that each step runs once.
-    filed = texts.applyInArrow(cut, PACKED)
-    compared = filed.groupBy("bucket").applyInArrow(compare, PACKED)
-    wanted = texts.cogroup(compared.groupBy("bucket")).applyInArrow(read, PACKED)
-    ranges = wanted.groupBy("bucket").applyInArrow(sort, PACKED)
-    return texts.cogroup(ranges.groupBy("bucket")).applyInArrow(finish, result)
+    compared = grouped(texts.applyInArrow(cut, PACKED)).applyInArrow(compare, PACKED)
+    wanted = texts.cogroup(grouped(compared)).applyInArrow(read, PACKED)
+    ranges = grouped(wanted).applyInArrow(sort, PACKED)
+    return texts.cogroup(grouped(ranges)).applyInArrow(finish, result)
 
 
 def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:

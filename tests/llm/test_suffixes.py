@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loanlens.llm import suffixes
 from loanlens.llm.suffixes import drop_repeats, remove_repeats, suffix_array
 
 
@@ -75,3 +76,39 @@ def test_cleaned_documents_keep_their_columns(spark):
     assert remove_repeats(docs).columns == ["doc_id", "n_chars", "kept", "n_bytes", "n_removed", "n_spans"]
     assert remove_repeats(docs.limit(0)).count() == 0
     assert remove_repeats(docs.union(docs)).count() == 4
+
+
+def test_memory_of_a_task_does_not_grow_with_the_texts(spark, monkeypatch):
+    rng = random.Random(3)
+    lines = ["".join(rng.choice("abcdefgh ") for _ in range(60)) for _ in range(40)]
+    texts = [(i, "".join(rng.choice(lines) + rng.choice("xyz") * rng.randrange(9) for _ in range(30))) for i in range(60)]
+    items, parts = [], []
+    for doc, text in texts:
+        anchor, first, last = suffixes.segments(text.encode(), 100)
+        item = np.zeros(len(first), suffixes.SEGMENT)
+        item["anchor"], item["doc"], item["start"], item["end"] = anchor, doc, first, last
+        items.append(item)
+        parts += [text.encode()[a : b + 100] + suffixes.CLOSE for a, b in zip(first.tolist(), last.tolist())]
+    items = np.concatenate(items)
+    at_once = suffixes.repeated_windows(b"".join(parts), items, 100)
+    sorted_sizes, sort = [], suffixes.suffix_array
+    monkeypatch.setattr(suffixes, "SORTED_BYTES", 10_000)
+    monkeypatch.setattr(suffixes, "suffix_array", lambda text, depth: sorted_sizes.append(len(text)) or sort(text, depth))
+    found = suffixes.repeated_by_anchor(b"".join(parts), items, 100)
+    assert suffixes.joined_ranges(found).tolist() == at_once.tolist() and len(at_once)
+    assert len(sorted_sizes) > 5 and max(sorted_sizes) < len(b"".join(parts)) / 5
+
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert suffixes.bucket_count(docs) == 4
+    monkeypatch.setattr(suffixes, "BUCKET_BYTES", 10_000)
+    assert suffixes.bucket_count(docs) == -(-sum(len(t) for _, t in texts) // 10_000)
+    check(spark, dict(texts), 100)
+
+
+def test_segments_are_stored_in_less_space_than_they_take():
+    items = np.zeros(5000, suffixes.SEGMENT)
+    items["anchor"], items["doc"] = np.random.default_rng(4).integers(0, 1 << 62, 5000), np.arange(5000) // 50
+    stored = suffixes.compressed(items)
+    assert suffixes.restored(stored, suffixes.SEGMENT).tolist() == items.tolist()
+    assert len(stored) < items.nbytes / 2
+    assert len(suffixes.restored(suffixes.compressed(items[:0]), suffixes.SEGMENT)) == 0
