@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from loanlens.catalog import ORIGINATION_COLUMNS, PERFORMANCE_COLUMNS
 from loanlens.jobs import release
 from loanlens.session import checkpoint_root
+from loanlens.sources.files import read_pipe_lines
+from loanlens.sources.typed import load_performance
 
 
 def _line(columns, **values) -> str:
@@ -47,3 +49,19 @@ def test_every_line_is_loaded_or_rejected(spark):
     assert {r.LINE for r in rejected.where(F.col("FILE_NAME").endswith("2019Q2.txt")).collect()} == {"one field"}
     loaded = spark.read.parquet(f"{checkpoint_root(spark)}/tables/release-*/origination/*")
     assert {r.SELLER_NAME for r in loaded.collect()} == {'"A" BANK', None}
+
+
+def test_a_line_is_split_once_for_all_its_fields(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="run-")
+    _write(folder, "historical_data_time_2019Q1.txt", [_line(PERFORMANCE_COLUMNS, LOAN_SEQUENCE_NUMBER="F19Q100000001")])
+    load_performance(read_pipe_lines(spark, folder, PERFORMANCE_COLUMNS)).explain("formatted")
+    assert capsys.readouterr().out.count("split(") == 1
+
+
+def test_file_names_come_from_files_and_from_folders_of_parts(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    for folder, name in (("", "a_2019Q1.txt"), ("b 2_2019Q2.txt", "part-0.txt"), ("FILE=c_2019Q3.txt", "part-0"), ("d", "part-1")):
+        os.makedirs(os.path.join(root, folder), exist_ok=True)
+        _write(os.path.join(root, folder), name, ["line"])
+    files = {r.SOURCE_FILE for r in read_pipe_lines(spark, root, PERFORMANCE_COLUMNS).collect()}
+    assert files == {"a_2019Q1.txt", "b 2_2019Q2.txt", "c_2019Q3.txt", "part-1"}
