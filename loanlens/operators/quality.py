@@ -169,12 +169,13 @@ def same_rows(expected: DataFrame, got: DataFrame) -> bool:
     """Whether two tables hold the same rows as multisets (repeats count, nulls
     equal nulls). ``got`` is cast to ``expected``'s column types first.
 
-    One aggregation: rows of ``expected`` count +1 and rows of ``got`` -1 per
-    distinct full row, partially combined before a single shuffle; the tables
-    match when every distinct row sums to zero.
+    Each row gives a 128-bit fingerprint, and the tables' row counts and sums of
+    fingerprints are compared, so no row is moved. Different rows give equal sums
+    with a chance of about 1 in 2**128.
     """
-    cols = expected.columns
     got = got.select(*[F.col(f.name).cast(f.dataType) for f in expected.schema.fields])
-    tagged = expected.select(*cols, F.lit(1).alias("_side")).unionByName(got.select(*cols, F.lit(-1).alias("_side")))
-    unbalanced = tagged.groupBy(*cols).agg(F.sum("_side").alias("_balance")).where(F.col("_balance") != 0)
-    return unbalanced.isEmpty()
+    # The hash passes over nulls, so where they lie is hashed as well.
+    parts = [*expected.columns, *[F.col(c).isNull() for c in expected.columns]]
+    halves = [F.xxhash64(F.lit(half), *parts).cast("decimal(20,0)") for half in (1, 2)]
+    totals = [F.count("*"), *[F.sum(half) for half in halves]]
+    return expected.agg(*totals).first() == got.agg(*totals).first()

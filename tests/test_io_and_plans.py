@@ -205,6 +205,18 @@ def test_same_rows_compares_multisets(spark):
     assert same_rows(base, as_text)
 
 
+def test_same_rows_moves_no_rows_and_sees_where_nulls_lie(spark, monkeypatch):
+    from loanlens.operators.quality import same_rows
+
+    left = spark.createDataFrame([("a", None), ("b", "c")], "X string, Y string")
+    assert not same_rows(left, spark.createDataFrame([(None, "a"), ("b", "c")], "X string, Y string"))
+    assert not same_rows(left, spark.createDataFrame([("b", None), ("a", "c")], "X string, Y string"))
+    # Grouping by whole rows would send every row through a shuffle.
+    grouped_by, group_by = [], type(left).groupBy
+    monkeypatch.setattr(type(left), "groupBy", lambda df, *columns: grouped_by.extend(columns) or group_by(df, *columns))
+    assert same_rows(left, left) and not grouped_by
+
+
 def test_export_stage_tables_reads_back_what_it_wrote(spark):
     from loanlens.catalog import CLEAN_LOAN_COLUMNS, CLEAN_PANEL_COLUMNS
     from loanlens.jobs import pipeline
