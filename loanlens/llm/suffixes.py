@@ -44,8 +44,12 @@ RANGE = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4"), ("home", "<i
 PACKED = "bucket int, kind string, items binary, bytes binary"
 BUCKET_BYTES = 16 << 20  # text in a bucket
 FILED_BYTES = 64 << 20  # documents packed together
+TEXT_LEVEL = 3  # a higher level than the default 1, for an eighth less disk
 SORTED_BYTES = 1 << 20  # text in a suffix array, which takes about a hundred times as much memory
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# Bits of an anchor that are filed. Different anchors with the same ones are sorted together,
+# which costs a little time and changes no result.
+ANCHOR_BITS = 40
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -215,8 +219,22 @@ def earliest_only(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return items, first
 
 
-def bucket_by(key: str, items: np.ndarray, buckets: int) -> np.ndarray:
-    return (items[key] % np.uint64(buckets)).astype(np.int64)
+def filed_anchors(anchors: np.ndarray) -> np.ndarray:
+    """``ANCHOR_BITS`` bits of each anchor. Anchors are the smallest hashes of their windows, so
+    they are spread anew first."""
+    with np.errstate(over="ignore"):
+        return mixed(anchors) >> np.uint64(64 - ANCHOR_BITS)
+
+
+def anchor_bucket(items: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket takes a range of anchors. They have their first bits in common and are stored
+    in order, so that :func:`compressed` needs few bytes for them."""
+    low = np.uint64(ANCHOR_BITS - 24)
+    return (((items["anchor"] >> low) * np.uint64(buckets)) >> np.uint64(24)).astype(np.int64)
+
+
+def digest_bucket(items: np.ndarray, buckets: int) -> np.ndarray:
+    return (items["digest"] % np.uint64(buckets)).astype(np.int64)
 
 
 def repeated_digests(windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -267,7 +285,7 @@ def restored(stored: bytes, dtype: np.dtype) -> np.ndarray:
 
 def filed_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents packed by ``bucket``, many to a row."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=TEXT_LEVEL))
 
     def filed(docs: pa.Table) -> list[pa.RecordBatch]:
         rows = []
@@ -340,13 +358,13 @@ def remove_repeats(
             anchor, first, last = segments(text, length)
             item = np.zeros(len(first), SEGMENT)
             view, digest = memoryview(text), xxhash.xxh3_64_intdigest
-            item["anchor"], item["doc"], item["start"], item["end"] = anchor, doc, first, last
+            item["anchor"], item["doc"], item["start"], item["end"] = filed_anchors(anchor), doc, first, last
             item["home"] = texts["bucket"][0].as_py()
             item["digest"] = [digest(view[a:b]) for a, b in zip(first.tolist(), (last + length).tolist())]
             found.append(item)
         items, earliest = earliest_only(np.concatenate(found))
         again = window_ranges(items[~earliest], length)
-        return packed(dealt("segments", items[earliest], bucket_by("anchor", items[earliest], buckets)) + dealt("ranges", again, again["home"]))
+        return packed(dealt("segments", items[earliest], anchor_bucket(items[earliest], buckets)) + dealt("ranges", again, again["home"]))
 
     def compare(table: pa.Table) -> pa.Table:
         """Mark later copies of equal segments; ask for the text of unequal ones with one anchor."""
@@ -366,11 +384,12 @@ def remove_repeats(
         text = texts_of(documents_of(texts)) if len(items) or len(crowded) else {}
         windows, again = repeated_digests(np.concatenate([np.zeros(0, WINDOW), *(digests(text[s["doc"]][0], s) for s in crowded)]), length)
         again = np.concatenate([again, items_of(table, "ranges", RANGE)])
-        rows = dealt("ranges", again, again["home"]) + dealt("windows", windows, bucket_by("digest", windows, buckets))
-        for bucket, part in by_bucket(bucket_by("anchor", items, buckets)):
+        rows = dealt("ranges", again, again["home"]) + dealt("windows", windows, digest_bucket(windows, buckets))
+        for bucket, part in by_bucket(anchor_bucket(items, buckets)):
             chosen = items[part]
             cuts = zip(chosen["doc"].tolist(), chosen["start"].tolist(), (chosen["end"] + length).tolist())
-            rows.append((bucket, "texts", compressed(chosen), b"".join([text[doc][0][a:b] + CLOSE for doc, a, b in cuts])))
+            joined = b"".join([text[doc][0][a:b] + CLOSE for doc, a, b in cuts])
+            rows.append((bucket, "texts", compressed(chosen), compressed(np.frombuffer(joined, np.uint8))))
         return packed(rows)
 
     def digests(text: bytes, segment: np.void) -> np.ndarray:
@@ -384,7 +403,7 @@ def remove_repeats(
     def sort(table: pa.Table) -> pa.Table:
         """Sort the suffixes of segments that share anchors; compare digests of windows."""
         items = items_of(table, "texts", SEGMENT)
-        text = b"".join(b for b in table["bytes"].to_pylist() if b)
+        text = b"".join(restored(b, np.dtype(np.uint8)).tobytes() for b in table["bytes"].to_pylist() if b)
         _, by_digest = repeated_digests(items_of(table, "windows", WINDOW), length)
         again = np.concatenate([repeated_by_anchor(text, items, length), by_digest, items_of(table, "ranges", RANGE)])
         return packed(dealt("ranges", again, again["home"]))

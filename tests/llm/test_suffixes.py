@@ -112,3 +112,16 @@ def test_segments_are_stored_in_less_space_than_they_take():
     assert suffixes.restored(stored, suffixes.SEGMENT).tolist() == items.tolist()
     assert len(stored) < items.nbytes / 2
     assert len(suffixes.restored(suffixes.compressed(items[:0]), suffixes.SEGMENT)) == 0
+
+
+def test_filed_anchors_fill_all_buckets_and_take_few_bytes():
+    rng = np.random.default_rng(5)
+    anchor, first, last = suffixes.segments(rng.integers(97, 123, 400_000, np.uint8).tobytes(), 100)
+    items = np.zeros(len(anchor), suffixes.SEGMENT)
+    items["anchor"] = suffixes.filed_anchors(anchor)
+    assert len(np.unique(items["anchor"])) == len(np.unique(anchor))
+    sizes = np.bincount(suffixes.anchor_bucket(items, 8), minlength=8)
+    assert len(sizes) == 8 and sizes.min() > 0.9 * sizes.mean()
+    items, _ = suffixes.earliest_only(items)
+    one = items[suffixes.anchor_bucket(items, 8) == 3]
+    assert len(suffixes.compressed(one)) < 4.5 * len(one)
